@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqforge.session import checkpoint_dir, shuffle_partitions
+from seqforge.session import checkpoint_dir, ship_package, shuffle_partitions
 
 _PID, _LOCAL, _TIE, _OFFSET, _CNT = "_pid", "_local", "_tie", "_offset", "_cnt"
 
@@ -86,6 +86,7 @@ def ordinal_within(df: DataFrame, order: Sequence[str | Column], group: str | No
               .withColumn(_PID, F.spark_partition_id()))
     schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
     checkpoint_dir(spark)
+    ship_package(spark)
     local = ranged.mapInArrow(_run_ordinals(group), schema).drop(_TIE).checkpoint(eager=True)
 
     if group is None:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from seqforge.operators.interactions import ITEM
 from seqforge.operators.positions import ordinal_within
+from seqforge.session import ship_package
 
 UNK, MASK = "[UNK]", "[MASK]"
 MAX_BROADCAST_VOCAB = 20_000_000
@@ -86,14 +87,13 @@ def parse_count_lines(lines: DataFrame, line_no: str = "line_no", line: str = "l
     A valid line, stripped of surrounding white space, is ``(digits, digits)`` with ASCII
     digits and exactly one space after the comma.  The token is the id as written.
     """
-    text = F.trim(F.col(line), " \t\r\n\f\u000b")
+    text = F.trim(F.col(line), F.lit(" \t\r\n\f\u000b"))
     valid = F.coalesce(text.rlike(COUNT_LINE_PATTERN), F.lit(False))
     return lines.select(
         F.col(line_no).cast("long").alias("line_no"), F.col(line).alias("line"),
         valid.alias("valid"),
         F.when(valid, F.regexp_extract(text, COUNT_LINE_PATTERN, 1)).alias("token"),
-        F.when(valid, F.try_to_number(F.regexp_extract(text, COUNT_LINE_PATTERN, 2),
-                                      F.lit("9" * 38)).cast("long")).alias("cnt"))
+        F.when(valid, F.regexp_extract(text, COUNT_LINE_PATTERN, 2).try_cast("long")).alias("cnt"))
 
 
 def read_item_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,17 +124,24 @@ def import_vocabulary(lines: DataFrame, with_mask: bool = True) -> DataFrame:
 
 def _lookup_tables(vocab: DataFrame, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted numeric ids and their indices, for tokens that are canonical decimals."""
-    numeric = vocab.where(F.col("token").rlike("^(0|[1-9][0-9]{0,17})$"))
+    numeric = vocab.where(F.col("token").rlike("^[1-9][0-9]{0,18}$")
+                          & F.expr("try_cast(token AS BIGINT)").isNotNull())
     n = numeric.count()
     if n > max_entries:
         raise OverflowError(f"vocabulary of {n} ids exceeds the broadcast bound {max_entries}")
-    rows = numeric.select(F.col("token").cast("long").alias("id"), "idx").toArrow()
+    rows = numeric.select(F.expr("try_cast(token AS BIGINT)").alias("id"), "idx").toArrow()
     ids = rows.column("id").to_numpy()
     idx = rows.column("idx").to_numpy()
     order = np.argsort(ids, kind="stable")
     return ids[order].astype(np.int64), idx[order].astype(np.int64)
 
 
+def _zero_based(offsets: pa.Array) -> pa.Array:
+    """List offsets shifted to start at 0, matching the values of ``flatten()``."""
+    raw = offsets.to_numpy()
+    return pa.array(raw - raw[0], pa.int32())
+
+
 def _encode_batches(columns: list[str], bc, list_columns: set[str]):
     def run(batches):
         ids, idx = bc.value
@@ -154,7 +161,8 @@ def _encode_batches(columns: list[str], bc, list_columns: set[str]):
                     enc = np.where(hit, idx[pos_c] if len(ids) else 0, 0).astype(np.int64)
                     enc_arr = pa.array(enc, pa.int64())
                     if is_list:
-                        col = pa.ListArray.from_arrays(col.offsets, enc_arr, mask=col.is_null())
+                        col = pa.ListArray.from_arrays(_zero_based(col.offsets), enc_arr,
+                                                       mask=col.is_null())
                     else:
                         col = enc_arr
                 arrays.append(col)
@@ -181,6 +189,7 @@ def encode_ids(df: DataFrame, vocab: DataFrame, columns: list[str],
         for f in df.schema.fields])
     lists = {f.name for f in df.schema.fields
              if f.name in columns and isinstance(f.dataType, T.ArrayType)}
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(tables)
     return df.mapInArrow(_encode_batches(columns, bc, lists), schema)
 
@@ -229,6 +238,7 @@ def decode_indices(df: DataFrame, vocab: DataFrame, columns: dict[str, str],
     table = np.full(size, UNK, dtype=object)
     table[idx] = np.asarray(rows.column("token").to_pylist(), dtype=object)
     table[0] = UNK
+    ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(table)
     from pyspark.sql import types as T
     fields = list(df.schema.fields)
@@ -258,7 +268,8 @@ def decode_indices(df: DataFrame, vocab: DataFrame, columns: dict[str, str],
                 toks = np.where(ok, tab[safe], UNK)
                 tok_arr = pa.array(list(toks), pa.string())
                 if is_list:
-                    tok_arr = pa.ListArray.from_arrays(col.offsets, tok_arr, mask=col.is_null())
+                    tok_arr = pa.ListArray.from_arrays(_zero_based(col.offsets), tok_arr,
+                                                       mask=col.is_null())
                 arrays.append(tok_arr)
                 names.append(dst)
             yield pa.RecordBatch.from_arrays(arrays, names=names)

@@ -64,6 +64,33 @@ def fresh_output_path(spark: SparkSession, name: str) -> str:
     return f"{results_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``seqforge`` importable in Python workers (once per application).
+
+    Functions run by ``mapInArrow`` refer to library helpers, so workers must import the
+    package.  When the workers' path does not already provide it, a zip of the package is
+    distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="seqforge-pkg-"), "seqforge.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(out)
+    _shipped.add(app)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load table ``name`` stored as ``{root}/{name}.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
