@@ -24,17 +24,39 @@ def label_rank(top: Column, label: Column) -> Column:
 
 
 def log_norm(logits: Column) -> Column:
-    """``ln(sum_j exp(logit_j))`` computed stably in double precision."""
-    m = F.array_max(F.transform(logits, lambda x: x.cast("double")))
-    total = F.aggregate(logits, F.lit(0.0).cast("double"),
-                        lambda acc, x: acc + F.exp(x.cast("double") - m))
-    return m + F.log(total)
+    """``ln(sum_j exp(logit_j))`` in one stable pass, in double precision.
 
+    The fold carries the running maximum and the sum of ``exp(x - max)``, rescaling the
+    sum when the maximum grows, so no expression outside the lambda is re-evaluated per
+    element.  An empty array gives null.
+    """
+    init = F.struct(F.lit(None).cast("double").alias("m"), F.lit(0.0).cast("double").alias("s"))
 
-def log_softmax(logits: Column) -> Column:
-    """Log-probabilities over the whole vocabulary, same length and order as ``logits``."""
-    norm = log_norm(logits)
-    return F.transform(logits, lambda x: x.cast("double") - norm)
+    def step(acc, x):
+        v = x.cast("double")
+        m = F.greatest(acc["m"], v)
+        s = F.when(acc["m"].isNull(), F.lit(1.0)).otherwise(
+            acc["s"] * F.exp(acc["m"] - m) + F.exp(v - m))
+        return F.struct(m.alias("m"), s.alias("s"))
+
+    return F.aggregate(logits, init, step, lambda acc: acc["m"] + F.log(acc["s"]))
+
+
+def log_softmax(logits: Column, norm: Column | None = None) -> Column:
+    """Log-probabilities over the whole vocabulary, same length and order as ``logits``.
+
+    Pass ``norm`` as a column already computed in an earlier projection (see
+    ``with_log_softmax``); an expression here would be re-evaluated for every element.
+    """
+    n = log_norm(logits) if norm is None else norm
+    return F.transform(logits, lambda x: x.cast("double") - n)
+
+
+def with_log_softmax(df, logits: str = "logits", out: str = "log_probs"):
+    """``df`` plus ``out``: the normaliser is projected once per row, then subtracted."""
+    return (df.withColumn("_log_norm", log_norm(F.col(logits)))
+            .withColumn(out, log_softmax(F.col(logits), F.col("_log_norm")))
+            .drop("_log_norm"))
 
 
 def label_logit(logits: Column, label: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seqforge.operators import catalog as cat
 from seqforge.operators import metrics as met
 from seqforge.operators import vocabulary as vocab_ops
-from seqforge.operators.ranking import log_softmax, top_k_indices
+from seqforge.operators.ranking import top_k_indices, with_log_softmax
 from seqforge.plans.records import count_lines_vocabulary
 from seqforge.session import read_table, results_dir
 
@@ -43,7 +43,8 @@ def cross_entropy_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def log_softmax_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probabilities of every slot over the whole vocabulary."""
-    return _slots(spark, root).select("slot_id", log_softmax(F.col("logits")).alias("log_probs"))
+    return with_log_softmax(_slots(spark, root).select("slot_id", "logits")).select(
+        "slot_id", "log_probs")
 
 
 def decoded_predictions(slots: DataFrame, vocab: DataFrame, k: int = 10) -> DataFrame:
