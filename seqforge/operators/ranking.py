@@ -42,21 +42,20 @@ def log_norm(logits: Column) -> Column:
     return F.aggregate(logits, init, step, lambda acc: acc["m"] + F.log(acc["s"]))
 
 
-def log_softmax(logits: Column, norm: Column | None = None) -> Column:
+def log_softmax(logits: Column) -> Column:
     """Log-probabilities over the whole vocabulary, same length and order as ``logits``.
 
-    Pass ``norm`` as a column already computed in an earlier projection (see
-    ``with_log_softmax``); an expression here would be re-evaluated for every element.
+    The normaliser is computed once per row and repeated into an array that is zipped
+    with the logits, so no per-row expression sits inside the element lambda (where it
+    would be re-evaluated for every element).
     """
-    n = log_norm(logits) if norm is None else norm
-    return F.transform(logits, lambda x: x.cast("double") - n)
+    norm = F.array_repeat(log_norm(logits), F.size(logits))
+    return F.zip_with(logits, norm, lambda x, n: x.cast("double") - n)
 
 
 def with_log_softmax(df, logits: str = "logits", out: str = "log_probs"):
-    """``df`` plus ``out``: the normaliser is projected once per row, then subtracted."""
-    return (df.withColumn("_log_norm", log_norm(F.col(logits)))
-            .withColumn(out, log_softmax(F.col(logits), F.col("_log_norm")))
-            .drop("_log_norm"))
+    """``df`` plus ``out``, the log-softmax of ``logits``."""
+    return df.withColumn(out, log_softmax(F.col(logits)))
 
 
 def label_logit(logits: Column, label: Column) -> Column:

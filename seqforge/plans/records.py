@@ -88,15 +88,19 @@ def apply_mask_token(spark: SparkSession, root: str) -> DataFrame:
     records = (read_table(spark, root, "cloze_records")
                .where(rec.cloze_failure(check_values=False).isNull()
                       & F.forall("masked_lm_positions", lambda p: (p >= 0) & (p < 200))))
+    # The live positions are materialised by the encoding step, so the masking lambda
+    # reads a column instead of re-evaluating the slice for every element.
+    live = F.slice("masked_lm_positions", 1, rec.positive_weights())
     encoded = vocab_ops.encode_ids(
-        records.select("sample_id", "input_ids", "masked_lm_positions", "masked_lm_weights"),
+        records.select("sample_id", "input_ids", "masked_lm_positions", "masked_lm_weights",
+                       live.alias("_live")),
         vocab, ["input_ids"])
-    live = F.slice("masked_lm_positions", 1, rec.positive_weights())
     labelled = encoded.withColumn(
         "_labels", rec.gather_labels(F.col("input_ids"), F.col("masked_lm_positions")))
     return labelled.select(
         "sample_id",
-        rec.mask_ids(F.col("input_ids"), live, F.lit(mask_idx).cast("long")).alias("input_ids"),
+        rec.mask_ids(F.col("input_ids"), F.col("_live"), F.lit(mask_idx).cast("long"))
+        .alias("input_ids"),
         "masked_lm_positions",
         F.col("_labels").alias("masked_lm_ids"),
         "masked_lm_weights")
