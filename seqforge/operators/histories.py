@@ -31,10 +31,12 @@ def user_histories(interactions: DataFrame, min_count: int = 5) -> DataFrame:
             .where(F.col("n") >= min_count))
 
 
-def positioned_interactions(interactions: DataFrame) -> DataFrame:
-    """``user_id, item_id, pos``: each interaction's 0-based place in its user's history."""
+def positioned_interactions(interactions: DataFrame, with_length: bool = False) -> DataFrame:
+    """``user_id, item_id, pos`` (and ``n`` with ``with_length``): each interaction's
+    0-based place in its user's history and the history's length."""
+    cols = [USER, ITEM, "pos"] + (["n"] if with_length else [])
     return ordinal_within(interactions.select(USER, ITEM, TS), order=[TS, ITEM], group=USER,
-                          name="pos").select(USER, ITEM, "pos")
+                          name="pos", size_name="n" if with_length else None).select(*cols)
 
 
 def history_blocks(interactions: DataFrame, block_len: int, min_count: int = 5) -> DataFrame:
@@ -45,18 +47,29 @@ def history_blocks(interactions: DataFrame, block_len: int, min_count: int = 5)
     (always full) block or null for block 0, and ``n`` the user's history length.  Users
     with fewer than ``min_count`` interactions are dropped.  Any window of at most
     ``block_len`` items ending in a block lies inside ``prev_items ++ items``.
+
+    Every interaction is sent to its own block and, as context, to the next block (when
+    that block exists), so one group-by on ``(user_id, block)`` builds both arrays: a
+    single shuffle, no join, and no task holding more than two blocks of one user.
     """
     if block_len < 1:
         raise ValueError("block_len must be at least 1")
-    pos = positioned_interactions(interactions)
-    blocks = (pos.withColumn("block", F.expr(f"pos div {int(block_len)}"))
-              .groupBy(USER, "block")
-              .agg(F.array_sort(F.collect_list(F.struct("pos", ITEM))).alias("_s"))
-              .select(USER, "block", F.transform("_s", lambda x: x[ITEM]).alias("items")))
-    lengths = (blocks.groupBy(USER).agg(F.sum(F.size("items")).cast("long").alias("n"))
-               .where(F.col("n") >= min_count))
-    prev = blocks.select(USER, (F.col("block") + 1).alias("block"),
-                         F.col("items").alias("prev_items"))
-    return (blocks.join(lengths, USER)
-            .join(prev, [USER, "block"], "left")
-            .select(USER, "block", "n", "items", "prev_items"))
+    L = int(block_len)
+    pos = positioned_interactions(interactions, with_length=True).where(
+        F.col("n") >= min_count)
+    own = F.expr(f"pos div {L}")
+    targets = F.when((own + 1) * L < F.col("n"),
+                     F.array(F.struct(own.alias("block"), F.lit(0).alias("role")),
+                             F.struct((own + 1).alias("block"), F.lit(1).alias("role"))))\
+        .otherwise(F.array(F.struct(own.alias("block"), F.lit(0).alias("role"))))
+    routed = pos.select(USER, "n", ITEM, "pos", F.explode(targets).alias("_t"))
+    grouped = (routed.groupBy(USER, F.col("_t.block").alias("block"), "n")
+               .agg(F.array_sort(F.collect_list(
+                   F.struct(F.col("_t.role").alias("role"), "pos", ITEM))).alias("_s")))
+
+    def part(role):
+        return F.transform(F.filter("_s", lambda x: x["role"] == role), lambda x: x[ITEM])
+
+    return grouped.select(USER, "block", F.col("n").cast("long").alias("n"),
+                          part(0).alias("items"),
+                          F.when(F.col("block") > 0, part(1)).alias("prev_items"))

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from seqforge.session import checkpoint_dir, ship_package, shuffle_partitions
 
 _PID, _LOCAL, _TIE, _OFFSET, _CNT = "_pid", "_local", "_tie", "_offset", "_cnt"
+_SIZE, _TOTAL = "_size", "_total"
 
 
 def _run_ordinals(group: str | None):
@@ -65,15 +66,70 @@ def _run_ordinals(group: str | None):
     return number
 
 
+def _with_run_sizes(group: str, number):
+    """Wrap ``number`` so each row also gets ``_size``: the length of its run of ``group``
+    within this partition.  Rows are held back only until their run ends, so at most one
+    run (bounded by the partition) is buffered."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.RecordBatch] = []
+
+        def emit(table: pa.Table, complete_upto: int):
+            keys = table.column(group).to_numpy(zero_copy_only=False)[:complete_upto]
+            local = table.column(_LOCAL).to_numpy()[:complete_upto]
+            if complete_upto == 0:
+                return
+            starts = np.ones(complete_upto, dtype=bool)
+            starts[1:] = keys[1:] != keys[:-1]
+            run_id = np.cumsum(starts) - 1
+            ends = np.r_[np.nonzero(starts)[0][1:] - 1, complete_upto - 1]
+            size = (local[ends] + 1)[run_id]
+            head = table.slice(0, complete_upto)
+            for batch in head.to_batches():
+                n = batch.num_rows
+                yield batch.append_column(_SIZE, pa.array(size[:n], pa.int64()))
+                size = size[n:]
+
+        pending_key = None
+        for batch in number(batches):
+            if batch.num_rows == 0:
+                continue
+            bkeys = batch.column(group).to_numpy(zero_copy_only=False)
+            if pending and bkeys[0] == pending_key and bkeys[-1] == pending_key \
+                    and (bkeys == pending_key).all():
+                pending.append(batch)
+                continue
+            pending.append(batch)
+            pending_key = bkeys[-1]
+            table = pa.Table.from_batches(pending)
+            keys = table.column(group).to_numpy(zero_copy_only=False)
+            last = keys[-1]
+            differ = np.nonzero(keys != last)[0]
+            open_from = int(differ[-1]) + 1 if differ.size else 0
+            if open_from > 0:
+                yield from emit(table, open_from)
+                rest = table.slice(open_from)
+                pending = rest.to_batches() if rest.num_rows else []
+        if pending:
+            table = pa.Table.from_batches(pending)
+            yield from emit(table, table.num_rows)
+
+    return run
+
+
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def ordinal_within(df: DataFrame, order: Sequence[str | Column], group: str | None = None,
-                   name: str = "pos", num_partitions: int | None = None) -> DataFrame:
+                   name: str = "pos", num_partitions: int | None = None,
+                   size_name: str | None = None) -> DataFrame:
     """Add ``name``: the exact 0-based rank of each row within ``group`` by ``order``.
 
-    ``group=None`` ranks the whole table.  Rows equal in group and order get distinct,
+    ``size_name`` also adds the number of rows of the row's group; groups that span
+    partitions get their total from the same small table of edge runs, so no per-group
+    aggregate is joined back.  ``group=None`` ranks the whole table.  Rows equal in
+    group and order get distinct,
     consecutive ordinals in an unspecified but repeatable order.  The group column must
     not be null.
     """
@@ -84,10 +140,16 @@ def ordinal_within(df: DataFrame, order: Sequence[str | Column], group: str | No
               .repartitionByRange(parts, *keys)
               .sortWithinPartitions(*keys)
               .withColumn(_PID, F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
+    fields = ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)]
+    number = _run_ordinals(group)
+    if size_name:
+        if group is None:
+            raise ValueError("size_name needs a group")
+        fields = fields + [T.StructField(_SIZE, T.LongType(), False)]
+        number = _with_run_sizes(group, number)
     checkpoint_dir(spark)
     ship_package(spark)
-    local = ranged.mapInArrow(_run_ordinals(group), schema).drop(_TIE).checkpoint(eager=True)
+    local = ranged.mapInArrow(number, T.StructType(fields)).drop(_TIE).checkpoint(eager=True)
 
     if group is None:
         counts = local.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
@@ -101,8 +163,10 @@ def ordinal_within(df: DataFrame, order: Sequence[str | Column], group: str | No
         runs = (local.join(F.broadcast(edge_keys), [_PID, group], "left_semi")
                 .groupBy(_PID, group).agg(F.count(F.lit(1)).alias(_CNT)))
         before = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (runs.select(_PID, group, F.sum(_CNT).over(before).alias(_OFFSET))
-                   .where(F.col(_OFFSET).isNotNull()))
+        offsets = (runs.select(_PID, group, F.sum(_CNT).over(before).alias(_OFFSET),
+                               F.sum(_CNT).over(Window.partitionBy(group)).alias(_TOTAL)))
         joined = local.join(F.broadcast(offsets), [_PID, group], "left")
-    return (joined.withColumn(name, F.col(_LOCAL) + F.coalesce(F.col(_OFFSET), F.lit(0)))
-            .drop(_PID, _LOCAL, _OFFSET))
+    out = joined.withColumn(name, F.col(_LOCAL) + F.coalesce(F.col(_OFFSET), F.lit(0)))
+    if size_name:
+        out = out.withColumn(size_name, F.coalesce(F.col(_TOTAL), F.col(_SIZE)))
+    return out.drop(_PID, _LOCAL, _OFFSET, _TOTAL, _SIZE)
