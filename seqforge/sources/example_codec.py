@@ -67,27 +67,31 @@ def masked_crc(crc: np.ndarray) -> np.ndarray:
     return ((rotated + np.uint64(_MASK_DELTA)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def encode_varints(values: np.ndarray) -> bytes:
-    """Base-128 varints of int64 values (negative values take ten bytes)."""
+_THRESHOLDS = np.array([1 << (7 * j) for j in range(1, 10)], dtype=np.uint64)
+
+
+def varint_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Base-128 varints of int64 values as one uint8 buffer, plus each value's byte count
+    (negative values take ten bytes)."""
     v = np.asarray(values).astype(np.int64).view(np.uint64)
     if v.size == 0:
-        return b""
-    shifts = np.arange(10, dtype=np.uint64) * np.uint64(7)
-    groups = (v[:, None] >> shifts[None, :]) & np.uint64(0x7F)
-    bits = np.zeros(v.shape, dtype=np.int64)
-    rest = v.copy()
-    while True:
-        nz = rest != 0
-        if not nz.any():
-            break
-        bits += nz
-        rest = rest >> np.uint64(1)
-    nbytes = np.maximum(1, -(-bits // 7))
-    pos = np.arange(10)[None, :]
-    keep = pos < nbytes[:, None]
-    cont = pos < (nbytes[:, None] - 1)
-    out = (groups | (cont.astype(np.uint64) << np.uint64(7))).astype(np.uint8)
-    return out[keep].tobytes()
+        return np.zeros(0, np.uint8), np.zeros(0, np.int64)
+    nbytes = np.ones(v.size, dtype=np.int64)
+    for t in _THRESHOLDS:
+        nbytes += v >= t
+    starts = np.cumsum(nbytes) - nbytes
+    out = np.empty(int(nbytes.sum()), dtype=np.uint8)
+    for j in range(int(nbytes.max())):
+        sel = np.nonzero(nbytes > j)[0] if j else slice(None)
+        part = ((v[sel] >> np.uint64(7 * j)) & np.uint64(0x7F)).astype(np.uint8)
+        more = (nbytes[sel] > j + 1).astype(np.uint8) << np.uint8(7)
+        out[starts[sel] + j] = part | more
+    return out, nbytes
+
+
+def encode_varints(values: np.ndarray) -> bytes:
+    """Base-128 varints of int64 values, concatenated."""
+    return varint_bytes(values)[0].tobytes()
 
 
 def decode_varints(buf: np.ndarray) -> np.ndarray:
@@ -106,7 +110,13 @@ def decode_varints(buf: np.ndarray) -> np.ndarray:
 
 
 def _varint(n: int) -> bytes:
-    return encode_varints(np.array([n], dtype=np.int64))
+    """Varint of one non-negative length, without NumPy overhead."""
+    out = bytearray()
+    while n > 0x7F:
+        out.append((n & 0x7F) | 0x80)
+        n >>= 7
+    out.append(n)
+    return bytes(out)
 
 
 def _field(tag: int, payload: bytes) -> bytes:
@@ -136,6 +146,35 @@ def encode_example(features: list[tuple[str, str, object]]) -> bytes:
     return _field(0x0A, entries)
 
 
+def encode_examples(features: list[tuple[str, str, np.ndarray, np.ndarray]]) -> list[bytes]:
+    """``Example`` messages for a batch of rows, encoded column by column.
+
+    Each feature is ``(name, kind, flat values, offsets)`` where row ``i`` holds
+    ``flat[offsets[i]:offsets[i+1]]``; kind is ``INT64`` or ``FLOAT``.  Values of a whole
+    column are encoded in one vectorised pass and only sliced per row.
+    """
+    n_rows = len(features[0][3]) - 1 if features else 0
+    parts: list[list[bytes]] = [[] for _ in range(n_rows)]
+    for name, kind, flat, offsets in features:
+        key = _field(0x0A, name.encode())
+        offsets = np.asarray(offsets, dtype=np.int64)
+        if kind == INT64:
+            buf, nbytes = varint_bytes(np.asarray(flat, dtype=np.int64))
+            cum = np.concatenate([[0], np.cumsum(nbytes)])[offsets]
+            raw = buf.tobytes()
+        elif kind == FLOAT:
+            raw = np.asarray(flat, dtype="<f4").tobytes()
+            cum = offsets * 4
+        else:
+            raise ValueError(f"unsupported kind for batch encoding: {kind}")
+        tag = _FEATURE_FIELD[kind]
+        for i in range(n_rows):
+            body = raw[cum[i]:cum[i + 1]]
+            inner = _field(0x0A, body) if body else b""
+            parts[i].append(_field(0x0A, key + _field(0x12, _field(tag, inner))))
+    return [_field(0x0A, b"".join(p)) for p in parts]
+
+
 def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
     result = 0
     shift = 0

@@ -62,6 +62,32 @@ def _values(kind: str, value):
     return [value]
 
 
+def _encode_batch(batch: pa.RecordBatch, names: list[str]) -> list[bytes]:
+    """Examples of every row of an Arrow batch; numeric columns are encoded column-wise."""
+    kinds = {n: _kind_of_arrow(batch.schema.field(n).type) for n in names}
+    if any(k == codec.BYTES for k in kinds.values()):
+        cols = {n: batch.column(n).to_pylist() for n in names}
+        return [codec.encode_example([(n, kinds[n], _values(kinds[n], cols[n][i]))
+                                      for n in names]) for i in range(batch.num_rows)]
+    features = []
+    for n in names:
+        col = batch.column(n)
+        if pa.types.is_list(col.type) or pa.types.is_large_list(col.type):
+            raw = col.offsets.to_numpy()
+            offsets = raw - raw[0]
+            flat = col.flatten().fill_null(0).to_numpy(zero_copy_only=False)
+            nulls = col.is_null().to_numpy(zero_copy_only=False)
+            if nulls.any():
+                lengths = np.diff(offsets)
+                lengths[nulls] = 0
+                offsets = np.concatenate([[0], np.cumsum(lengths)])
+        else:
+            flat = col.fill_null(0).to_numpy(zero_copy_only=False)
+            offsets = np.arange(batch.num_rows + 1)
+        features.append((n, kinds[n], flat, offsets))
+    return codec.encode_examples(features)
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     files: list
@@ -95,14 +121,11 @@ class _Writer(DataSourceArrowWriter):
             payloads[split] = []
 
         for batch in iterator:
-            kinds = {n: _kind_of_arrow(batch.schema.field(n).type) for n in self.features}
-            cols = {n: batch.column(n).to_pylist() for n in self.features}
             splits = (batch.column(self.split).to_pylist() if self.split
                       else [""] * batch.num_rows)
+            examples = _encode_batch(batch, self.features)
             for i in range(batch.num_rows):
-                example = codec.encode_example(
-                    [(n, kinds[n], _values(kinds[n], cols[n][i])) for n in self.features])
-                payloads.setdefault(splits[i] or "", []).append(example)
+                payloads.setdefault(splits[i] or "", []).append(examples[i])
             for split in list(payloads):
                 flush(split)
         done = []
@@ -138,21 +161,43 @@ class _Reader(DataSourceReader):
         name = os.path.basename(path)
         with gzip.open(path, "rb") as f:
             data = f.read()
-        fields = self.schema.fields
-        for i, payload in enumerate(codec.split_records(data, self.verify)):
-            feats = codec.decode_example(payload)
-            row = []
-            for field in fields:
-                if field.name == "file" and "file" not in feats:
-                    row.append(name)
-                elif field.name == "record" and "record" not in feats:
-                    row.append(i)
+        payloads = codec.split_records(data, self.verify)
+        for start in range(0, len(payloads), _READ_BATCH):
+            chunk = payloads[start:start + _READ_BATCH]
+            decoded = [codec.decode_example(p) for p in chunk]
+            arrays = []
+            for field in self.schema.fields:
+                if field.name == "file" and (not decoded or "file" not in decoded[0]):
+                    arrays.append(pa.array([name] * len(chunk), pa.string()))
+                elif field.name == "record" and (not decoded or "record" not in decoded[0]):
+                    arrays.append(pa.array(np.arange(start, start + len(chunk)), pa.int64()))
                 else:
-                    row.append(_typed(field, feats, path, i))
-            yield tuple(row)
+                    arrays.append(_column(field, decoded, path, start))
+            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in self.schema.fields])
+
+
+_READ_BATCH = 4096
+
+
+def _column(field, decoded, path, start) -> pa.Array:
+    """One schema column of decoded examples as an Arrow array."""
+    values = [_typed(field, feats, path, start + i) for i, feats in enumerate(decoded)]
+    t = field.dataType
+    if isinstance(t, ArrayType):
+        item = pa.float32() if isinstance(t.elementType, FloatType) else pa.int64()
+        lengths = np.array([len(v) for v in values], dtype=np.int64)
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        flat = (np.concatenate(values) if values else np.zeros(0)).astype(
+            np.float32 if item == pa.float32() else np.int64)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, item))
+    if isinstance(t, LongType):
+        return pa.array(values, pa.int64())
+    return pa.array(values, pa.string())
 
 
 def _typed(field, feats, path, i):
+    """Values of one feature, checked against the schema: an array for list columns, a
+    scalar for bigint and string columns."""
     if field.name not in feats:
         raise ValueError(f"{path} record {i}: feature {field.name} is missing")
     kind, values = feats[field.name]
@@ -161,9 +206,7 @@ def _typed(field, feats, path, i):
         want = codec.FLOAT if isinstance(t.elementType, FloatType) else codec.INT64
         if kind != want and len(values):
             raise ValueError(f"{path} record {i}: feature {field.name} is {kind}, not {want}")
-        if want == codec.FLOAT:
-            return [float(v) for v in np.asarray(values, dtype=np.float32)]
-        return [int(v) for v in np.asarray(values, dtype=np.int64)]
+        return np.asarray(values, dtype=np.float32 if want == codec.FLOAT else np.int64)
     if isinstance(t, LongType):
         if len(values) != 1:
             raise ValueError(f"{path} record {i}: feature {field.name} has {len(values)} values")
