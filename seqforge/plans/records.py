@@ -27,7 +27,12 @@ def _quarantine(df: DataFrame, name: str) -> str:
 
 
 def count_lines_vocabulary(spark: SparkSession, root: str, with_mask: bool = True) -> DataFrame:
-    return vocab_ops.import_vocabulary(read_table(spark, root, "count_lines"), with_mask)
+    """Vocabulary of the imported counts file, checkpointed once: several later steps
+    (mask index, lookup tables, decoding) read it, and it is bounded by the catalog."""
+    from seqforge.session import checkpoint_dir
+    checkpoint_dir(spark)
+    vocab = vocab_ops.import_vocabulary(read_table(spark, root, "count_lines"), with_mask)
+    return vocab.checkpoint(eager=True)
 
 
 def _mask_index(vocab: DataFrame) -> int:
