@@ -1,0 +1,5 @@
+"""No streaming jobs: every input of the library is a bounded table.
+
+Sliding windows here are positional (count-based frames over a user's ordered history),
+not event-time windows, so Structured Streaming has nothing to run.
+"""
