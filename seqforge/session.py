@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 RESULTS_DIR_CONF = "seqforge.results.dir"
+# spark-submit passes on only keys that start with "spark.", so this form is read first.
+SUBMIT_RESULTS_DIR_CONF = "spark.seqforge.results.dir"
 _local_fallback: dict[str, str] = {}
 
 
@@ -48,7 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def results_dir(spark: SparkSession) -> str:
     """Folder under which jobs publish their outputs (predictions, datasets, weights)."""
-    configured = spark.conf.get(RESULTS_DIR_CONF, None)
+    configured = (spark.conf.get(SUBMIT_RESULTS_DIR_CONF, None)
+                  or spark.conf.get(RESULTS_DIR_CONF, None))
     if configured:
         return configured.rstrip("/")
     ck = spark.conf.get("spark.checkpoint.dir", None)
