@@ -27,12 +27,13 @@ def _quarantine(df: DataFrame, name: str) -> str:
 
 
 def count_lines_vocabulary(spark: SparkSession, root: str, with_mask: bool = True) -> DataFrame:
-    """Vocabulary of the imported counts file, checkpointed once: several later steps
-    (mask index, lookup tables, decoding) read it, and it is bounded by the catalog."""
-    from seqforge.session import checkpoint_dir
-    checkpoint_dir(spark)
+    """Vocabulary of the imported counts file, computed once and kept in memory: several
+    later steps (mask index, lookup tables, decoding) read it, and it is bounded by the
+    catalog.  A lost copy is recomputed from the counts file."""
     vocab = vocab_ops.import_vocabulary(read_table(spark, root, "count_lines"), with_mask)
-    return vocab.checkpoint(eager=True)
+    vocab = vocab.persist()
+    vocab.count()
+    return vocab
 
 
 def _mask_index(vocab: DataFrame) -> int:
@@ -124,13 +125,15 @@ def dynamic_remask(spark: SparkSession, root: str, epoch: int = 1) -> DataFrame:
         F.when(c > 1, fresh).otherwise(F.col("masked_lm_positions")).alias("positions"))
 
 
-def load_cloze_inputs(spark: SparkSession, root: str, epoch: int = 1) -> DataFrame:
+def load_cloze_inputs(spark: SparkSession, root: str, epoch: int = 1,
+                      vocab: DataFrame | None = None) -> DataFrame:
     """Stored cloze records to encoded, masked model inputs.
 
     The vocabulary is built once from the counts file and stored beside the inputs;
     malformed records are quarantined.
     """
-    vocab = count_lines_vocabulary(spark, root, with_mask=True)
+    if vocab is None:
+        vocab = count_lines_vocabulary(spark, root, with_mask=True)
     vocab_path = f"{results_dir(spark)}/load_cloze_inputs/vocabulary"
     vocab.write.mode("overwrite").parquet(vocab_path)
     vocab = spark.read.parquet(vocab_path)
@@ -161,9 +164,11 @@ def load_cloze_inputs(spark: SparkSession, root: str, epoch: int = 1) -> DataFra
         "masked_lm_weights")
 
 
-def load_next_item_inputs(spark: SparkSession, root: str) -> DataFrame:
+def load_next_item_inputs(spark: SparkSession, root: str,
+                          vocab: DataFrame | None = None) -> DataFrame:
     """Stored next-item records to encoded inputs; malformed records are quarantined."""
-    vocab = count_lines_vocabulary(spark, root, with_mask=False)
+    if vocab is None:
+        vocab = count_lines_vocabulary(spark, root, with_mask=False)
     records = read_table(spark, root, "next_item_records").withColumn(
         "_fail", rec.next_item_failure())
     _quarantine(records.where(F.col("_fail").isNotNull())
