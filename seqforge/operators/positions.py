@@ -138,11 +138,16 @@ def ordinal_within(df: DataFrame, order: Sequence[str | Column], group: str | No
     order (give a unique order for repeatable ranks).  The group column must not be null.
     """
     spark = df.sparkSession
-    if group is None and small_table_rows and df.count() <= small_table_rows:
-        # A table proven small (vocabularies, count files) is ranked by one sorted window;
-        # its size was checked first, so the single sort partition stays bounded.
-        w = Window.orderBy(*[_as_col(o) for o in order])
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+    if group is None and small_table_rows:
+        # The input is checkpointed once so the size check and the ranking below do not
+        # both recompute it.  A table proven small (vocabularies, count files) is ranked
+        # by one sorted window; its size was checked first, so the single sort partition
+        # stays bounded.
+        checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
+        if df.count() <= small_table_rows:
+            w = Window.orderBy(*[_as_col(o) for o in order])
+            return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     parts = num_partitions or shuffle_partitions(spark)
     keys = ([F.col(group)] if group else []) + [_as_col(o) for o in order] + [F.col(_TIE)]
     ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())
