@@ -31,8 +31,9 @@ def _interactions(spark: SparkSession, root: str, threshold: float | None = None
     return inter_ops.select_interactions(inter_ops.filter_implicit_positives(ratings, threshold))
 
 
-def _blocks(spark: SparkSession, root: str, max_len: int, min_count: int = 5,
-            threshold: float | None = None) -> DataFrame:
+def interaction_blocks(spark: SparkSession, root: str, max_len: int, min_count: int = 5,
+                       threshold: float | None = None) -> DataFrame:
+    """History blocks of ``max_len`` items from the ``ratings`` table of ``root``."""
     return history_blocks(_interactions(spark, root, threshold), max_len, min_count)
 
 
@@ -59,7 +60,7 @@ def filter_min_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _windows(spark, root, max_len=200, **kinds) -> DataFrame:
-    return cut_windows(_blocks(spark, root, max_len), max_len, **kinds)
+    return cut_windows(interaction_blocks(spark, root, max_len), max_len, **kinds)
 
 
 def holdout_test_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -134,12 +135,12 @@ def next_item_train_counts(blocks: DataFrame, preset: NextItemPreset = NEXT_ITEM
 
 def count_train_items(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each item in the inputs of the prepared cloze train samples."""
-    return cloze_train_counts(_blocks(spark, root, CLOZE.max_len))
+    return cloze_train_counts(interaction_blocks(spark, root, CLOZE.max_len))
 
 
 def count_next_item_train_items(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each item in the contexts of the prepared next-item train samples."""
-    return next_item_train_counts(_blocks(spark, root, NEXT_ITEM.max_len))
+    return next_item_train_counts(interaction_blocks(spark, root, NEXT_ITEM.max_len))
 
 
 def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +191,7 @@ def prepare_cloze(spark: SparkSession, ratings_root: str, out: str,
     """Cloze pipeline: samples written as ``out/version/{train,val,test}`` (train rows in
     a seeded random order) and train item counts as ``out/version/train_item_counts``.
     Returns the samples read back from storage."""
-    blocks = _blocks(spark, ratings_root, preset.max_len, preset.min_count,
+    blocks = interaction_blocks(spark, ratings_root, preset.max_len, preset.min_count,
                      preset.rating_threshold)
     step = resolve_step(preset.max_len, preset.proportion, preset.step_override)
     windows = cut_windows(blocks, preset.max_len, train_step=step)
@@ -203,7 +204,7 @@ def prepare_cloze(spark: SparkSession, ratings_root: str, out: str,
 def prepare_next_item(spark: SparkSession, ratings_root: str, out: str,
                       preset: NextItemPreset = NEXT_ITEM, version: str = "v1") -> DataFrame:
     """Next-item pipeline, written like ``prepare_cloze``; returns the samples read back."""
-    blocks = _blocks(spark, ratings_root, preset.max_len, preset.min_count,
+    blocks = interaction_blocks(spark, ratings_root, preset.max_len, preset.min_count,
                      preset.rating_threshold)
     step = resolve_step(preset.max_len, preset.proportion, preset.step_override)
     windows = cut_windows(blocks, preset.max_len, train_step=step)
