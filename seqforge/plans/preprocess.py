@@ -182,6 +182,18 @@ def shuffle_order(df: DataFrame, seed: int, key: list[str], num_partitions: int
             .sortWithinPartitions("_shuffle", *key).drop("_shuffle"))
 
 
+def scatter_order(df: DataFrame, seed: int, key: list[str], num_partitions: int | None = None):
+    """Rows redistributed at random for writing: hash-partitioned on a seeded hash of
+    ``key`` and sorted by it within each partition.  Unlike ``shuffle_order`` there is no
+    sampling pass over the input, so an expensive input is computed once."""
+    from seqforge.functions.hashing import seeded_hash
+    from seqforge.session import shuffle_partitions
+    parts = num_partitions or shuffle_partitions(df.sparkSession)
+    h = seeded_hash(seed, *[F.col(k) for k in key])
+    return (df.withColumn("_shuffle", h).repartition(parts, "_shuffle")
+            .sortWithinPartitions("_shuffle", *key).drop("_shuffle"))
+
+
 CLOZE_SAMPLE_COLUMNS = [USER, "sample_type", "end_idx", "dup_idx", *sample_ops.CLOZE_COLUMNS]
 NEXT_ITEM_SAMPLE_COLUMNS = [USER, "sample_type", "end_idx", "input_ids", "input_mask", "label"]
 
@@ -216,7 +228,7 @@ def prepare_next_item(spark: SparkSession, ratings_root: str, out: str,
 def _publish(samples, columns, key, counts, out, version, seed) -> DataFrame:
     spark = samples.sparkSession
     path = f"{out.rstrip('/')}/{version}"
-    ordered = shuffle_order(samples.select(*columns).withColumn("split", split_name()), seed, key)
+    ordered = scatter_order(samples.select(*columns).withColumn("split", split_name()), seed, key)
     write_split_folders(ordered, path)
     write_item_counts_file(counts, f"{path}/train_item_counts")
     back = read_split_folders(spark, path)
