@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqforge.llm import exact_dedup, packing, token_store, warc
+from seqforge.llm import exact_dedup, language_id, packing, token_store, warc
 from seqforge.session import fresh_output_path, read_table
 
 
@@ -39,3 +39,8 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_output_path(spark, "archives")
     warc.write_archives(read_table(spark, root, "pages"), folder)
     return warc.archive_report(spark, folder)
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of all documents; a quarter of the labels is held out."""
+    return language_id.language_report(read_table(spark, root, "documents"))
