@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqforge.llm import exact_dedup, language_id, packing, token_store, warc
+from seqforge.llm import (decontamination, exact_dedup, jaccard_join, language_id, license_scan,
+                          line_dedup, packing, token_store, warc)
 from seqforge.session import fresh_output_path, read_table
 
 
@@ -44,3 +45,25 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predict the language of all documents; a quarter of the labels is held out."""
     return language_id.language_report(read_table(spark, root, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Link documents whose sets of 4-word shingles have a Jaccard similarity of 0.85 or more."""
+    return jaccard_join.similar_documents(read_table(spark, root, "documents"),
+                                          words=4, percent=85)
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of it that they hold."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"),
+                                      read_table(spark, root, "benchmark"))
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the multi-line passages that an earlier place already has."""
+    return line_dedup.drop_repeated_chunks(read_table(spark, root, "documents"))
+
+
+def scan_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return license_scan.find_licences(read_table(spark, root, "documents"))
