@@ -2,8 +2,8 @@
 
 A tokenizer of this kind cuts a text into words before it looks up pieces, and a word's ids do not
 depend on its neighbours.  So each distinct word is encoded once per worker by the ``tokenizers``
-library, and a text's ids are the joined ids of its words.  Texts with rare control characters, on
-whose splitting Python and the library differ, are encoded whole.
+library, and a text's ids are the joined ids of its words.  Texts with white space other than single
+spaces and line breaks between words, on which the library's cuts are less simple, are encoded whole.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ import numpy as np
 
 #: Words kept per worker before the cache starts anew.
 CACHE_WORDS = 1_000_000
-_RARE = re.compile("[\x1c-\x1f]")
-_CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-#: Letters at the start of a chunk that end before an ASCII character which is no letter: the
+#: White space other than the space and the line break.
+_ODD_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+#: Letters at the start of a word that end before an ASCII character which is no letter: the
 #: library always cuts there.
-_HEAD = re.compile(" ?[a-zA-ZÀ-ÖØ-öø-ÿ]+(?=[\x00-\x40\x5b-\x60\x7b-\x7f]|$)")
+_HEAD = re.compile("[ \n]?[a-zA-ZÀ-ÖØ-öø-ÿ]+(?=[\x00-\x40\x5b-\x60\x7b-\x7f]|$)")
 
 
 class WordEncoder:
@@ -32,49 +32,62 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype, self.words, self.heads = dtype, {}, {"": b""}
-        # Whether the white space between words is a word of its own for this tokenizer.
-        self.step = 2 if len(set(self._encode("a\nb").word_ids)) == 3 else 1
+        # A text that stands between words when many are encoded at once, and its one id.
+        self.mark = " !"
+        ids = self._ids(["a", "a !", "a ! a"])
+        if [len(i) for i in ids] != [1, 2, 3]:
+            raise ValueError(f"{path}: an exclamation mark is no id of its own")
+        self.mark_id = ids[1][1]
 
-    def _encode(self, text: str):
-        return self.tokenizer.encode(text, add_special_tokens=False)
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _bytes(self, ids) -> bytes:
         return np.asarray(ids, dtype=self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _RARE.search(text):
-            return self._bytes(self._encode(text).ids)
-        chunks = _CHUNK.findall(text) if self.step == 2 else text.split()
-        words = self.words
-        try:
-            return b"".join([words[c] for c in chunks])
-        except KeyError:
-            if len(words) > CACHE_WORDS:
-                words.clear()
+        if ("  " in text or "\n\n" in text or " \n" in text or "\n " in text
+                or text[-1:] in (" ", "\n", "") or text[0] in " \n"
+                or any(c in text for c in _ODD_SPACE)):
+            return self._bytes(self._ids([text])[0])
+        # A word is kept with the line break before it, or without the space before it; the first
+        # one, with neither, gets a zero character.
+        found = ("\0" + text).replace("\n", " \n").split(" ")
+        ids = list(map(self.words.get, found))
+        if None in ids:
+            if len(self.words) > CACHE_WORDS:
+                self.words.clear()
             if len(self.heads) > CACHE_WORDS:
                 self.heads = {"": b""}
-            self._learn([c for c in set(chunks) if c not in words])
-            return b"".join([words[c] for c in chunks])
-
-    def _learn(self, chunks: list[str]) -> None:
-        cut = [(m.end() if (m := _HEAD.match(c)) else 0) for c in chunks]
-        self._learn_heads(list({h for c, k in zip(chunks, cut)
-                                if k and (h := c[:k]) not in self.heads}))
-        rests = list({r for c, k in zip(chunks, cut) if (r := c[k:]) and r not in self.heads})
-        for rest, found in zip(rests, self.tokenizer.encode_batch_fast(
-                rests, add_special_tokens=False)):
-            self.heads[rest] = self._bytes(found.ids)
-        for c, k in zip(chunks, cut):
-            self.words[c] = self.heads[c[:k]] + self.heads[c[k:]]
+            new = dict.fromkeys(w for w, known in zip(found, ids) if known is None)
+            self._learn(list(new))
+            ids = [self.words[w] if known is None else known for w, known in zip(found, ids)]
+        return b"".join(ids)
+
+    def _learn(self, words: list[str]) -> None:
+        heads = self.heads
+        parts = []
+        for word in words:
+            plain = word[1:] if word[0] == "\0" else word if word[0] == "\n" else " " + word
+            match = _HEAD.match(plain)
+            cut = match.end() if match else 0
+            parts.append((word, plain[:cut], plain[cut:]))
+        new = list(dict.fromkeys(h for _, h, _ in parts if h not in heads))
+        self._learn_heads([h for h in new if h[0] == " "])
+        alone = [h for h in new if h[0] != " "]
+        alone += dict.fromkeys(r for _, _, r in parts if r not in heads)
+        for text, ids in zip(alone, self._ids(alone)):
+            heads[text] = self._bytes(ids)
+        for word, head, rest in parts:
+            self.words[word] = heads[head] + heads[rest]
 
     def _learn_heads(self, heads: list[str]) -> None:
-        """Encode many words of letters in one call and cut the ids at the word numbers."""
-        found = self._encode("\n".join(heads))
-        ids = np.asarray(found.ids, dtype=self.dtype)
-        cuts = np.searchsorted(np.asarray(found.word_ids),
-                               np.arange(len(heads) * self.step + 1))
-        for i, head in enumerate(heads):
-            self.heads[head] = ids[cuts[i * self.step]:cuts[i * self.step + 1]].tobytes()
+        """Encode many words of letters in one call and cut the ids at the marks between them."""
+        ids = np.asarray(self._ids([self.mark.join([*heads, ""])])[0], dtype=self.dtype)
+        start = 0
+        for head, end in zip(heads, np.flatnonzero(ids == self.mark_id).tolist()):
+            self.heads[head] = ids[start:end].tobytes()
+            start = end + 1
 
 
 _encoders: dict[tuple[str, str], WordEncoder] = {}
