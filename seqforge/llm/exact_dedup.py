@@ -16,12 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqforge.llm.prefilter import likely_in
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Characters of a text that the second step reads.
 PREFIX_CHARS = 256
-#: Blocks of 4 KB in the bitmap of shared prefixes: 16 MB at most.
-BITMAP_BLOCKS = 4096
-_BITS = 8 * 4096
 
 
 def normalised(text: Column) -> Column:
@@ -36,26 +35,13 @@ def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.xxhash64(head).alias("prefix"), text.alias("text"))
 
 
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("bytes", "prefix"), F.lit(BITMAP_BLOCKS * _BITS))
-
-
 def _hashed_survivors(signed: DataFrame) -> DataFrame:
     """``id, full_hash`` of the texts that share length and prefix with another one."""
     by_prefix = signed.groupBy("bytes", "prefix").agg(F.count(F.lit(1)).alias("n"))
     lengths = (by_prefix.groupBy("bytes").agg(F.sum("n").alias("same_length"))
                .where("same_length > 1").select("bytes"))
     shared = by_prefix.where("n > 1").join(lengths, "bytes", "left_semi")
-    bitmap = (shared.select(_slot().alias("slot"))
-              .groupBy(F.floor(F.col("slot") / _BITS).alias("block"))
-              .agg(F.bitmap_construct_agg(F.col("slot") % _BITS).alias("bits")))
-    slotted = (signed.withColumn("slot", _slot())
-               .withColumn("block", F.floor(F.col("slot") / _BITS))
-               .join(F.broadcast(bitmap), "block"))
-    bit = F.col("slot") % _BITS
-    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    is_shared = F.expr("shiftright(byte, cast(slot % 8 as int)) & 1") == 1
-    return (slotted.withColumn("byte", byte.cast("int")).where(is_shared)
+    return (likely_in(signed, ["bytes", "prefix"], shared)
             .select("id", F.sha2(normalised(F.col("text")), 256).alias("full_hash")))
 
 

@@ -27,13 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqforge.llm.components import connected_components
+from seqforge.llm.prefilter import likely_in
 from seqforge.llm.shingles import shingle_sets
 from seqforge.session import checkpoint_dir, ship_package
 
 #: Counters of the table that orders shingles, and how many of them travel together.
 COUNTERS, BLOCK = 1 << 20, 1 << 12
 #: 64-bit words of a parity bitmap.
-PARITY_WORDS = 16
+PARITY_WORDS = 8
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -44,14 +45,22 @@ def _count(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """All shingle sets of a task to its non-zero counters, by block."""
     from pyspark import TaskContext
 
-    counts = np.zeros(COUNTERS, dtype=np.uint64)
+    counts = np.zeros(COUNTERS, dtype=np.int64)
     for batch in batches:
+        held, size = [], 0
         for shingles in shingle_sets(batch.column(0), words):
-            np.add.at(counts, _slots(shingles), 1)
+            held.append(_slots(shingles))
+            size += len(shingles)
+            if size >= COUNTERS:
+                counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
+                held, size = [], 0
+        if held:
+            counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
     used = np.flatnonzero(counts)
     cuts = np.searchsorted(used, np.arange(0, COUNTERS + 1, BLOCK))
     rows = [(i, TaskContext.get().partitionId() // 1000,
-             (used[a:b] % BLOCK).astype(np.uint16).tobytes(), counts[used[a:b]].tobytes())
+             (used[a:b] % BLOCK).astype(np.uint16).tobytes(),
+             np.minimum(counts[used[a:b]], 0xFFFF).astype(np.uint16).tobytes())
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     if rows:
         yield pa.RecordBatch.from_arrays(
@@ -61,10 +70,14 @@ def _count(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _add(group: pa.Table) -> pa.Table:
-    """The sum of one block's counters over some tasks."""
+    """The sum of one block's counters over some tasks.
+
+    A task counts up to 65,535; which of two shingles beyond that is rarer matters little.
+    """
     total = np.zeros(BLOCK, dtype=np.uint64)
     for slots, counts in zip(group.column("slots").to_pylist(), group.column("counts").to_pylist()):
-        total[np.frombuffer(slots, np.uint16)] += np.frombuffer(counts, np.uint64)
+        width = np.uint16 if len(counts) == len(slots) else np.uint64
+        total[np.frombuffer(slots, np.uint16)] += np.frombuffer(counts, width)
     return pa.table({"block": group.column("block")[:1],
                      "slots": pa.array([np.arange(BLOCK, dtype=np.uint16).tobytes()], pa.binary()),
                      "counts": pa.array([total.tobytes()], pa.binary())})
@@ -116,19 +129,11 @@ def _profile(words: int, percent: int, order, batches: Iterator[pa.RecordBatch])
             ["doc_id", "n", "digest", "parity", "prefix"])
 
 
-def _sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)],
-                                       pa.binary())], ["doc", "shingles"])
-
-
-def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``a, b, set_a, set_b`` to ``a, b, common``."""
+def _overlap(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a, b, text_a, text_b`` to ``a, b, common``: how many shingles both texts have."""
     for batch in batches:
-        common = [len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64),
-                                     np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
-                  for x, y in zip(batch.column(2), batch.column(3))]
+        common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(
+            shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(common, pa.int64())], ["a", "b", "common"])
 
@@ -143,16 +148,21 @@ def _may_link(x: str, y: str, percent: int) -> Column:
             & ((100 + percent) * apart <= (100 - percent) * (nx + ny)))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b, na, nb`` whose whole sets reach the threshold."""
-    side = lambda doc: sets.select(F.col("doc").alias(doc), F.col("shingles").alias(f"set_{doc}"))
+    pairs = pairs.checkpoint()
+    members = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+    # An inner join, since Spark would put a semi join before the filter that spares its shuffle.
+    texts = (likely_in(docs.withColumnRenamed("doc_id", "doc"), ["doc"], members)
+             .join(members, "doc"))
+    side = lambda doc: texts.select(F.col("doc").alias(doc), F.col("text").alias(f"text_{doc}"))
     sizes = pairs.select("a", "b", (F.col("na") + F.col("nb")).alias("total"))
     common = (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-              .select("a", "b", "set_a", "set_b")
-              .mapInArrow(_overlap, "a bigint, b bigint, common bigint"))
+              .select("a", "b", "text_a", "text_b")
+              .mapInArrow(partial(_overlap, words), "a bigint, b bigint, common bigint"))
     return (common.join(sizes, ["a", "b"])
             .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-            .select("a", "b").checkpoint())
+            .select("a", "b").distinct().checkpoint())
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -190,19 +200,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 def _links(docs: DataFrame, known: DataFrame, classes: DataFrame, words: int,
            percent: int) -> DataFrame:
     """Links between sets that connect all similar ones, as pairs ``a, b`` of their first texts."""
-    entries = known.select("digest", F.posexplode("prefix").alias("place", "shingle"))
+    entries = known.select("doc_id", F.posexplode("prefix").alias("place", "shingle"))
     shared = (entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
-              .where("texts > 1").select("shingle"))
-    lists = (entries.join(shared, "shingle").join(classes.select("digest", "first"), "digest")
-             .select("shingle", F.col("first").alias("doc"), "place").distinct().checkpoint())
+              .where("texts > 1").select("shingle").checkpoint())
+    firsts = known.join(classes.where("copies > 1"), "digest").where("doc_id <> first")
+    lists = (likely_in(entries, ["shingle"], shared).join(shared, "shingle")
+             .join(firsts.select("doc_id", "first"), "doc_id", "left")
+             .select("shingle", F.coalesce("first", "doc_id").alias("doc"), "place")
+             .distinct().checkpoint())
     # A text whose rare shingles are shared the most is the likeliest centre of its near copies.
-    weights = lists.groupBy("doc").agg(F.count(F.lit(1)).alias("weight"),
-                                       F.sort_array(F.collect_list("shingle")).alias("own"))
+    weights = lists.groupBy("doc").agg(F.count(F.lit(1)).alias("weight"))
     texts = (known.select(F.col("doc_id").alias("doc"), "n", "parity").dropDuplicates(["doc"])
              .join(weights, "doc").checkpoint())
-    sets = (docs.withColumnRenamed("doc_id", "doc").join(texts.select("doc"), "doc", "left_semi")
-            .dropDuplicates(["doc"]).mapInArrow(partial(_sets, words), "doc bigint, shingles binary")
-            .checkpoint())
     centres = (lists.join(texts.select("doc", "weight"), "doc").groupBy("shingle")
                .agg(F.max(F.struct("weight", (-F.col("doc")).alias("low"))).alias("top"))
                .select("shingle", (-F.col("top.low")).alias("centre")))
@@ -212,7 +221,7 @@ def _links(docs: DataFrame, known: DataFrame, classes: DataFrame, words: int,
              .join(texts.alias("y"), F.col("b") == F.col("y.doc"))
              .where(_may_link("x", "y", percent))
              .select("a", "b", F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
-    first = _verify(pairs, sets, percent)
+    first = _verify(pairs, docs, words, percent)
 
     groups = connected_components(first).withColumnRenamed("node", "doc")
     marked = lists.join(groups, "doc", "left").withColumn(
@@ -220,15 +229,20 @@ def _links(docs: DataFrame, known: DataFrame, classes: DataFrame, words: int,
     open_lists = (marked.groupBy("shingle")
                   .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("shingle"))
-    rest = marked.join(open_lists, "shingle").join(texts, "doc").checkpoint()
+    rest = marked.join(open_lists, "shingle").checkpoint()
+    own = rest.groupBy("doc").agg(F.sort_array(F.collect_set("shingle")).alias("own"))
+    rest = rest.join(texts.join(own, "doc"), "doc")
     x, y = rest.alias("x"), rest.alias("y")
-    # From the first shingle that both prefixes hold, no more than the shorter remainder is common.
-    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    is_first = F.array_intersect("x.own", "y.own")[0] == F.col("x.shingle")
+    # A pair meets at every shingle that both prefixes hold and is taken at one of them.
+    meets_here = F.array_intersect("x.own", "y.own")[0] == F.col("x.shingle")
+    # At most the places before the shingle and the shorter remainder from it on are common.
+    bound = (F.least("x.place", "y.place")
+             + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")))
+    by_place = (100 + percent) * bound >= percent * (F.col("x.n") + F.col("y.n"))
     later = (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
                     & (F.col("x.doc") < F.col("y.doc"))
                     & (F.col("x.component") != F.col("y.component"))
-                    & _may_link("x", "y", percent) & is_first)
+                    & _may_link("x", "y", percent) & by_place & meets_here)
              .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"),
                      F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
-    return first.union(_verify(later, sets, percent))
+    return first.union(_verify(later, docs, words, percent))
