@@ -184,14 +184,15 @@ def shuffle_order(df: DataFrame, seed: int, key: list[str], num_partitions: int
 
 def scatter_order(df: DataFrame, seed: int, key: list[str], num_partitions: int | None = None):
     """Rows redistributed at random for writing: hash-partitioned on a seeded hash of
-    ``key`` and sorted by it within each partition.  Unlike ``shuffle_order`` there is no
-    sampling pass over the input, so an expensive input is computed once."""
+    ``key`` and sorted by ``split`` and the hash within each partition, the order in which a
+    write by split keeps them.  Unlike ``shuffle_order`` there is no sampling pass over the
+    input, so an expensive input is computed once."""
     from seqforge.functions.hashing import seeded_hash
     from seqforge.session import shuffle_partitions
     parts = num_partitions or shuffle_partitions(df.sparkSession)
     h = seeded_hash(seed, *[F.col(k) for k in key])
     return (df.withColumn("_shuffle", h).repartition(parts, "_shuffle")
-            .sortWithinPartitions("_shuffle", *key).drop("_shuffle"))
+            .sortWithinPartitions("split", "_shuffle", *key).drop("_shuffle"))
 
 
 CLOZE_SAMPLE_COLUMNS = [USER, "sample_type", "end_idx", "dup_idx", *sample_ops.CLOZE_COLUMNS]

@@ -14,15 +14,13 @@ in the schema, a ``file`` column gives the file name and ``record`` the 0-based
 number within the file.  A missing feature, a wrong kind, a truncated file or a bad
 checksum fails the read.
 
-Files are written with Python's file API, so the target folder must be a local or mounted
-path visible to every executor.
+Folders are paths or URIs; writing, listing and reading go through the same file system, which
+every executor must reach.
 """
 
 from __future__ import annotations
 
-import glob
 import gzip
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -33,6 +31,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
 from pyspark.sql.types import ArrayType, FloatType, LongType, StringType, StructType
 
 from seqforge.sources import example_codec as codec
+from seqforge.sources.filesystem import list_files, open_folder
 
 FORMAT = "seqforge_records"
 SUFFIX = ".tfrecord.gz"
@@ -100,24 +99,32 @@ class _Writer(DataSourceArrowWriter):
         self.job = uuid.uuid4().hex[:12]
         self.features = [f.name for f in schema.fields if f.name != self.split]
 
-    def _files_of_job(self) -> list[str]:
-        return glob.glob(os.path.join(self.path, "**", f"*{self.job}*"), recursive=True)
+    def _remove_all_but(self, kept: set[str]) -> None:
+        """Delete the job's files, hidden ones of failed attempts included, except ``kept``."""
+        filesystem, path = open_folder(self.path)
+        filesystem.create_dir(path, recursive=True)
+        for file in list_files(filesystem, path, hidden=True):
+            if f"part-{self.job}-" in file.base_name and file.path not in kept:
+                filesystem.delete_file(file.path)
 
     def write(self, iterator) -> _Written:
+        filesystem, path = open_folder(self.path)
         task = uuid.uuid4().hex[:8]
         payloads: dict[str, list[bytes]] = {}
-        streams: dict[str, tuple[str, str, gzip.GzipFile]] = {}
+        streams: dict[str, tuple] = {}
 
         def flush(split: str) -> None:
             if not payloads.get(split):
                 return
             if split not in streams:
-                folder = os.path.join(self.path, split) if split else self.path
-                os.makedirs(folder, exist_ok=True)
+                folder = f"{path}/{split}" if split else path
+                filesystem.create_dir(folder, recursive=True)
                 name = f"part-{self.job}-{task}{SUFFIX}"
-                tmp = os.path.join(folder, f".{name}.tmp")
-                streams[split] = (tmp, os.path.join(folder, name), gzip.open(tmp, "wb"))
-            streams[split][2].write(codec.frame_records(payloads[split]))
+                tmp = f"{folder}/.{name}.tmp"
+                sink = filesystem.open_output_stream(tmp, compression=None)
+                streams[split] = (tmp, f"{folder}/{name}", sink,
+                                  gzip.GzipFile(fileobj=sink, mode="wb", compresslevel=6))
+            streams[split][3].write(codec.frame_records(payloads[split]))
             payloads[split] = []
 
         for batch in iterator:
@@ -129,21 +136,18 @@ class _Writer(DataSourceArrowWriter):
             for split in list(payloads):
                 flush(split)
         done = []
-        for tmp, final, stream in streams.values():
+        for tmp, final, sink, stream in streams.values():
             stream.close()
-            os.replace(tmp, final)
+            sink.close()
+            filesystem.move(tmp, final)
             done.append(final)
         return _Written(done)
 
     def commit(self, messages) -> None:
-        kept = {f for m in messages if m is not None for f in m.files}
-        for f in self._files_of_job():
-            if f not in kept:
-                os.remove(f)
+        self._remove_all_but({f for m in messages if m is not None for f in m.files})
 
     def abort(self, messages) -> None:
-        for f in self._files_of_job():
-            os.remove(f)
+        self._remove_all_but(set())
 
 
 class _Reader(DataSourceReader):
@@ -153,14 +157,15 @@ class _Reader(DataSourceReader):
         self.verify = options.get("verifyChecksums", "true").lower() == "true"
 
     def partitions(self):
-        files = sorted(glob.glob(os.path.join(self.path, "**", "*.gz"), recursive=True))
-        return [InputPartition(f) for f in files]
+        filesystem, path = open_folder(self.path)
+        return [InputPartition(f.path) for f in list_files(filesystem, path, ".gz")]
 
     def read(self, partition):
         path = partition.value
-        name = os.path.basename(path)
-        with gzip.open(path, "rb") as f:
-            data = f.read()
+        name = path.rpartition("/")[2]
+        filesystem, _ = open_folder(self.path)
+        with filesystem.open_input_file(path) as f, gzip.GzipFile(fileobj=f) as plain:
+            data = plain.read()
         payloads = codec.split_records(data, self.verify)
         for start in range(0, len(payloads), _READ_BATCH):
             chunk = payloads[start:start + _READ_BATCH]
