@@ -204,10 +204,16 @@ def _links(docs: DataFrame, known: DataFrame, classes: DataFrame, words: int,
     shared = (entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
               .where("texts > 1").select("shingle").checkpoint())
     firsts = known.join(classes.where("copies > 1"), "digest").where("doc_id <> first")
-    lists = (likely_in(entries, ["shingle"], shared).join(shared, "shingle")
-             .join(firsts.select("doc_id", "first"), "doc_id", "left")
-             .select("shingle", F.coalesce("first", "doc_id").alias("doc"), "place")
-             .distinct().checkpoint())
+    met = (likely_in(entries, ["shingle"], shared).join(shared, "shingle")
+           .join(firsts.select("doc_id", "first"), "doc_id", "left")
+           .select("shingle", F.coalesce("first", "doc_id").alias("doc"), "place")
+           .distinct().checkpoint())
+    # A passage in the same texts gives many shingles with the same texts; one of them is enough.
+    alike = (met.groupBy("shingle")
+             .agg(F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("doc")).alias("h1"),
+                  F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("h2")).where("texts > 1")
+             .groupBy("texts", "h1", "h2").agg(F.min("shingle").alias("shingle")))
+    lists = met.join(alike.select("shingle"), "shingle").checkpoint()
     # A text whose rare shingles are shared the most is the likeliest centre of its near copies.
     weights = lists.groupBy("doc").agg(F.count(F.lit(1)).alias("weight"))
     texts = (known.select(F.col("doc_id").alias("doc"), "n", "parity").dropDuplicates(["doc"])
