@@ -63,7 +63,11 @@ def _train(docs: DataFrame, path: str, dtype: str, end: int) -> bytes:
 
 
 def _codec(dictionary: bytes) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+    if not dictionary:
+        return {}
+    shared = zstandard.ZstdCompressionDict(dictionary)
+    shared.precompute_compress(level=LEVEL)  # else every document would digest it anew
+    return {"dict_data": shared}
 
 
 def _compress(path: str, dtype: str, end: int, dictionary: bytes, bounds: np.ndarray,
