@@ -58,10 +58,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         jumps.append((span, reach.where("up is not null").select("node", "up")))
         above = reach.select(F.col("node").alias("up"), F.col("up").alias("next"),
                              F.col("depth").alias("more"), F.col("total").alias("added"))
-        reach = _cut(reach.join(above, "up", "left").select(
-            "tree", "node", F.col("next").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")))
+        moved = reach.where("up is not null").join(above, "up").select(
+            "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("added")).alias("total"))
+        reach = _cut(reach.where("up is null").unionByName(moved))
         span *= 2
     answered = nodes.where("parent is not null").select(F.col("parent").alias("node")).distinct()
     rank = Window.partitionBy("tree").orderBy(F.col("total").desc(), "node")
