@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqforge.session import ship_package
+from seqforge.llm.prefilter import likely_in
+from seqforge.session import checkpoint_dir, ship_package
 
 #: Lines that the rolling hash covers, and the mean number of lines until a cut.
 WINDOW, MEAN_LINES = 2, 2
@@ -50,18 +51,23 @@ def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, lines`` of every chunk that an earlier place has byte for byte."""
+    """``doc_id, line, lines`` of every chunk that an earlier place has byte for byte.
+
+    Only chunks whose digest occurs twice send their text through a shuffle, and each task sends
+    equal texts once.  Should different texts share a digest, all of them stay.
+    """
+    checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     found = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_chunk, _CHUNK)
     place = F.struct("doc_id", "line")
-    first = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first < last").select("digest", "first"))
-    # Dealt by another key first, so that Spark can split the joins' largest groups over tasks.
-    several = found.join(first.repartition("first"), "digest")
-    kept = (several.where(place == F.col("first"))
-            .select("digest", F.col("chunk").alias("kept")).dropDuplicates(["digest"]))
-    return (several.where(place != F.col("first")).join(kept.repartition("kept"), "digest")
-            .where(F.col("chunk") == F.col("kept")).select("doc_id", "line", "lines"))
+    several = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+               .where("first < last").select("digest", "first").checkpoint())
+    texts = likely_in(found, ["digest"], several).select("digest", "chunk").distinct()
+    equal = texts.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts = 1")
+    # Checkpointed, so that both sides are dealt anew and Spark can split the largest groups.
+    first = several.join(equal.select("digest"), "digest").checkpoint()
+    return (likely_in(found.drop("chunk"), ["digest"], first).join(first, "digest")
+            .where(place != F.col("first")).select("doc_id", "line", "lines"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
