@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,21 +67,33 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language: ``tables[0]`` of words, ``tables[n]`` of n-grams."""
+    """Log frequencies by language: ``tables[0]`` of words, ``tables[n]`` of n-grams.
+
+    A table is an Arrow array of its items and a matrix with one row each; a worker builds the
+    dictionaries that find an item's row when it first predicts.
+    """
 
     languages: list[str]
-    tables: list[dict[str, np.ndarray]]
+    tables: list[tuple[pa.Array, np.ndarray]]
+    _places: list[dict[str, int]] | None = None
     _rows: dict[str, int] = field(default_factory=dict)
     _scores: np.ndarray | None = None
 
+    def _find(self, kind: int, item: str) -> np.ndarray | None:
+        at = self._places[kind].get(item)
+        return None if at is None else self.tables[kind][1][at]
+
     def _score_word(self, word: str) -> np.ndarray:
-        known = self.tables[_WORD_KIND].get(word)
+        if self._places is None:
+            self._places = [{item: i for i, item in enumerate(items.to_pylist())}
+                            for items, _ in self.tables]
+        known = self._find(_WORD_KIND, word)
         if known is not None:
             return known
         marked, at, total = f"<{word}>", 0, np.zeros(len(self.languages), np.float32)
         while at < len(marked):
             for n in range(min(LONGEST, len(marked) - at), 0, -1):
-                found = self.tables[n].get(marked[at:at + n])
+                found = self._find(n, marked[at:at + n])
                 if found is not None:
                     total = total + found
                     break
@@ -128,7 +141,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], [{} for _ in range(LONGEST + 1)])
+        return LanguageModel([], [])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, min(1.0, texts_per_language / n))])
@@ -141,13 +154,13 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
              .where("total > 1 or kind = 1"))
     best = F.col("total").desc(), F.col("item")
     kept = (items.where("kind = 0").orderBy(*best).limit(MODEL_WORDS)
-            .unionAll(items.where("kind > 0").orderBy(*best).limit(MODEL_GRAMS)).toPandas())
-    tables: list[dict[str, np.ndarray]] = []
+            .unionAll(items.where("kind > 0").orderBy(*best).limit(MODEL_GRAMS)).toArrow())
+    tables = []
     for kind in range(LONGEST + 1):
-        own = kept[kept["kind"] == kind]
-        found = own[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float64) + 0.5
+        own = kept.filter(pc.equal(kept["kind"], kind))
+        found = np.stack([own[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1) + 0.5
         logs = np.log(found / np.maximum(found.sum(axis=0), 1)).astype(np.float32)
-        tables.append(dict(zip(own["item"], logs)))
+        tables.append((own["item"].combine_chunks(), logs))
     return LanguageModel(languages, tables)
 
 
