@@ -121,33 +121,18 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-SMALL_TABLE_ROWS = 1_000_000
-
-
 def ordinal_within(df: DataFrame, order: Sequence[str | Column], group: str | None = None,
                    name: str = "pos", num_partitions: int | None = None,
-                   size_name: str | None = None,
-                   small_table_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+                   size_name: str | None = None) -> DataFrame:
     """Add ``name``: the exact 0-based rank of each row within ``group`` by ``order``.
 
     ``size_name`` also adds the number of rows of the row's group; groups that span
     partitions get their total from the same small table of edge runs, so no per-group
-    aggregate is joined back.  ``group=None`` ranks the whole table; a table of at most
-    ``small_table_rows`` rows (counted first) is ranked by one sorted window instead.
+    aggregate is joined back.  ``group=None`` ranks the whole table.
     Rows equal in group and order get distinct, consecutive ordinals in an unspecified
     order (give a unique order for repeatable ranks).  The group column must not be null.
     """
     spark = df.sparkSession
-    if group is None and small_table_rows:
-        # The input is checkpointed once so the size check and the ranking below do not
-        # both recompute it.  A table proven small (vocabularies, count files) is ranked
-        # by one sorted window; its size was checked first, so the single sort partition
-        # stays bounded.
-        checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
-        if df.count() <= small_table_rows:
-            w = Window.orderBy(*[_as_col(o) for o in order])
-            return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     parts = num_partitions or shuffle_partitions(spark)
     keys = ([F.col(group)] if group else []) + [_as_col(o) for o in order] + [F.col(_TIE)]
     ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())

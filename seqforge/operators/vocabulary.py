@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seqforge.operators.interactions import ITEM
 from seqforge.operators.positions import ordinal_within
-from seqforge.session import ship_package
+from seqforge.session import checkpoint_dir, ship_package
 
 UNK, MASK = "[UNK]", "[MASK]"
 MAX_BROADCAST_VOCAB = 20_000_000
@@ -53,12 +55,6 @@ def train_item_counts(blocks: DataFrame, max_len: int, step: int, copies: int =
             .groupBy(ITEM).agg((F.sum("_c") * int(copies)).cast("long").alias("cnt")))
 
 
-def sample_item_counts(samples: DataFrame, column: str = "input_ids") -> DataFrame:
-    """``item_id, cnt`` over every element of ``column`` in stored samples, id 0 excluded."""
-    return (samples.select(F.explode(F.array_remove(column, 0)).alias(ITEM))
-            .groupBy(ITEM).agg(F.count(F.lit(1)).alias("cnt")))
-
-
 def build_vocabulary(counts: DataFrame, with_mask: bool = True) -> DataFrame:
     """``token, idx`` from item counts: items by count descending then id get ``1..N``."""
     ranked = ordinal_within(counts.select(ITEM, "cnt"), order=[F.col("cnt").desc(), F.col(ITEM)],
@@ -122,18 +118,23 @@ def import_vocabulary(lines: DataFrame, with_mask: bool = True) -> DataFrame:
     return _with_specials(ranked.select("token", (F.col("_o") + 1).alias("idx")), with_mask)
 
 
-def _lookup_tables(vocab: DataFrame, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted numeric ids and their indices, for tokens that are canonical decimals."""
-    numeric = vocab.where(F.col("token").rlike("^[1-9][0-9]{0,18}$")
-                          & F.expr("try_cast(token AS BIGINT)").isNotNull())
-    n = numeric.count()
-    if n > max_entries:
-        raise OverflowError(f"vocabulary of {n} ids exceeds the broadcast bound {max_entries}")
-    rows = numeric.select(F.expr("try_cast(token AS BIGINT)").alias("id"), "idx").toArrow()
-    ids = rows.column("id").to_numpy()
-    idx = rows.column("idx").to_numpy()
-    order = np.argsort(ids, kind="stable")
-    return ids[order].astype(np.int64), idx[order].astype(np.int64)
+def _numeric_ids(vocab: DataFrame) -> DataFrame:
+    """``id, idx`` of the tokens that are canonical decimals."""
+    return (vocab.where(F.col("token").rlike("^[1-9][0-9]{0,18}$"))
+            .select(F.expr("try_cast(token AS BIGINT)").alias("id"), "idx").where("id is not null"))
+
+
+def _lookup_tables(ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their indices."""
+    rows = ids.toArrow()
+    keys, idx = rows.column("id").to_numpy(), rows.column("idx").to_numpy()
+    order = np.argsort(keys, kind="stable")
+    return keys[order].astype(np.int64), idx[order].astype(np.int64)
+
+
+def _whole_numbers(col: pa.Array) -> np.ndarray:
+    """Values as int64, with -1 for null; filled in Arrow, as NumPy would round large ids."""
+    return pc.fill_null(col.cast(pa.int64()), -1).to_numpy(zero_copy_only=False)
 
 
 def _zero_based(offsets: pa.Array) -> pa.Array:
@@ -151,10 +152,7 @@ def _encode_batches(columns: list[str], bc, list_columns: set[str]):
                 col = batch.column(name)
                 if name in columns:
                     is_list = name in list_columns
-                    values = (col.flatten() if is_list else col).to_numpy(zero_copy_only=False)
-                    values = np.asarray(values, dtype=np.float64) if values.dtype == object else values
-                    null = np.isnan(values) if values.dtype.kind == "f" else np.zeros(len(values), bool)
-                    v = np.where(null, -1, values).astype(np.int64)
+                    v = _whole_numbers(col.flatten() if is_list else col)
                     pos = np.searchsorted(ids, v)
                     pos_c = np.minimum(pos, max(len(ids) - 1, 0))
                     hit = (len(ids) > 0) & (ids[pos_c] == v) if len(ids) else np.zeros(len(v), bool)
@@ -175,14 +173,14 @@ def encode_ids(df: DataFrame, vocab: DataFrame, columns: list[str],
     """Replace item ids in ``columns`` (bigint or array<bigint>) by vocabulary indices.
 
     Padding 0 and ids outside the vocabulary become 0; order and length are kept.  The
-    vocabulary is broadcast as two sorted arrays after checking its size against
-    ``max_entries``; larger vocabularies go through ``encode_ids_by_join``.
+    vocabulary is broadcast as two sorted arrays if it has at most ``max_entries`` ids; a
+    larger one is joined.
     """
-    try:
-        tables = _lookup_tables(vocab, max_entries)
-    except OverflowError:
-        return encode_ids_by_join(df, vocab, columns)
-    from pyspark.sql import types as T
+    ids = _numeric_ids(vocab)
+    if ids.count() > max_entries:
+        return _replace_by_join(df, ids.toDF("_key", "_value"), {c: c for c in columns},
+                                F.lit(0).cast("long"))
+    tables = _lookup_tables(ids)
     schema = T.StructType([
         T.StructField(f.name, (T.ArrayType(T.LongType()) if isinstance(f.dataType, T.ArrayType)
                                else T.LongType()) if f.name in columns else f.dataType, f.nullable)
@@ -194,31 +192,35 @@ def encode_ids(df: DataFrame, vocab: DataFrame, columns: list[str],
     return df.mapInArrow(_encode_batches(columns, bc, lists), schema)
 
 
-def encode_ids_by_join(df: DataFrame, vocab: DataFrame, columns: list[str],
-                       key: str | None = None) -> DataFrame:
-    """Join-based encoding for vocabularies too large to broadcast.
+def _replace_by_join(df: DataFrame, pairs: DataFrame, columns: dict[str, str],
+                     missing: Column) -> DataFrame:
+    """Replace numbers by the ``_value`` that ``pairs`` has for them as ``_key``.
 
-    Each array is exploded with positions, joined to the vocabulary on the token, and
-    regrouped in order by a row key.
+    ``columns`` maps a column (bigint or array<bigint>) to the one that takes its values.
+    Padding 0, nulls and unknown numbers become ``missing``; they are the most frequent ones,
+    so the first two take no part in the join.  A null array stays null.
     """
-    from pyspark.sql import types as T
-    keyed = df.withColumn("_rk", F.monotonically_increasing_id()) if key is None else df
-    rk = "_rk" if key is None else key
-    voc = vocab.select(F.col("token").alias("_tok"), F.col("idx").alias("_idx"))
-    out = keyed
-    for c in columns:
-        if isinstance(df.schema[c].dataType, T.ArrayType):
-            ex = keyed.select(rk, F.posexplode(c).alias("_p", "_v"))
-            enc = (ex.join(voc, ex["_v"].cast("string") == voc["_tok"], "left")
-                   .groupBy(rk).agg(F.array_sort(F.collect_list(
-                       F.struct("_p", F.coalesce("_idx", F.lit(0)).alias("_e")))).alias("_s"))
-                   .select(rk, F.transform("_s", lambda x: x["_e"]).alias(c)))
-            out = out.drop(c).join(enc, rk, "left").withColumn(
-                c, F.coalesce(F.col(c), F.array().cast("array<bigint>")))
-        else:
-            out = (out.join(voc, out[c].cast("string") == voc["_tok"], "left")
-                   .withColumn(c, F.coalesce("_idx", F.lit(0)).cast("long")).drop("_tok", "_idx"))
-    return out.select(*df.columns)
+    checkpoint_dir(df.sparkSession)
+    # Row numbers must not change between the uses of the table.
+    out = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    for source, target in columns.items():
+        is_list = isinstance(df.schema[source].dataType, T.ArrayType)
+        cells = out.select("_row", F.posexplode(source if is_list else F.array(source))
+                           .alias("_place", "_key"))
+        known = cells.where("_key <> 0").join(pairs, "_key", "left")
+        padding = cells.where("_key is null or _key = 0")
+        values = (known.select("_row", "_place", F.coalesce("_value", missing).alias("_value"))
+                  .unionByName(padding.select("_row", "_place", missing.alias("_value")))
+                  .groupBy("_row")
+                  .agg(F.array_sort(F.collect_list(F.struct("_place", "_value"))).alias("_cells")))
+        found_type = T.ArrayType(pairs.schema["_value"].dataType)
+        found = F.transform("_cells", lambda cell: cell["_value"])
+        out = (out.join(values, "_row", "left")
+               .withColumn(target, F.when(F.size(source) == 0, F.array().cast(found_type))
+                           .otherwise(found) if is_list
+                           else F.col("_cells")[0]["_value"])
+               .drop("_cells"))
+    return out.drop("_row")
 
 
 def decode_indices(df: DataFrame, vocab: DataFrame, columns: dict[str, str],
@@ -226,13 +228,13 @@ def decode_indices(df: DataFrame, vocab: DataFrame, columns: dict[str, str],
     """Add token columns for index columns (bigint or array<bigint>).
 
     ``columns`` maps an index column to the name of its token column.  Index 0, and any
-    index without a token, decode to ``[UNK]``.  The index-to-token table is broadcast
-    after a size check, as a dense array.
+    index without a token, decode to ``[UNK]``.  The index-to-token table is broadcast as a
+    dense array if it has at most ``max_entries`` entries; a larger one is joined.
     """
-    n = vocab.count()
-    if n > max_entries:
-        raise OverflowError(f"vocabulary of {n} entries exceeds the broadcast bound {max_entries}")
-    rows = vocab.select("idx", "token").where(F.col("idx") >= 0).toArrow()
+    tokens = vocab.where("idx >= 0").select("idx", "token")
+    if tokens.count() > max_entries:
+        return _replace_by_join(df, tokens.toDF("_key", "_value"), columns, F.lit(UNK))
+    rows = tokens.toArrow()
     idx = rows.column("idx").to_numpy()
     size = int(idx.max()) + 1 if len(idx) else 1
     table = np.full(size, UNK, dtype=object)
@@ -240,7 +242,6 @@ def decode_indices(df: DataFrame, vocab: DataFrame, columns: dict[str, str],
     table[0] = UNK
     ship_package(df.sparkSession)
     bc = df.sparkSession.sparkContext.broadcast(table)
-    from pyspark.sql import types as T
     fields = list(df.schema.fields)
     for src, dst in columns.items():
         is_list = isinstance(df.schema[src].dataType, T.ArrayType)
@@ -255,16 +256,9 @@ def decode_indices(df: DataFrame, vocab: DataFrame, columns: dict[str, str],
             for src, dst in columns.items():
                 col = batch.column(src)
                 is_list = pa.types.is_list(col.type) or pa.types.is_large_list(col.type)
-                vals = (col.flatten() if is_list else col).to_numpy(zero_copy_only=False)
-                vals = np.asarray(vals)
-                ok = np.zeros(len(vals), bool)
-                if vals.dtype.kind in "iu":
-                    ok = (vals >= 0) & (vals < len(tab))
-                    safe = np.where(ok, vals, 0).astype(np.int64)
-                else:
-                    fv = np.asarray(vals, dtype=np.float64)
-                    ok = ~np.isnan(fv) & (fv >= 0) & (fv < len(tab))
-                    safe = np.where(ok, fv, 0).astype(np.int64)
+                vals = _whole_numbers(col.flatten() if is_list else col)
+                ok = (vals >= 0) & (vals < len(tab))
+                safe = np.where(ok, vals, 0)
                 toks = np.where(ok, tab[safe], UNK)
                 tok_arr = pa.array(list(toks), pa.string())
                 if is_list:

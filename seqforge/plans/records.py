@@ -137,12 +137,19 @@ def load_cloze_inputs(spark: SparkSession, root: str, epoch: int = 1,
     vocab_path = f"{results_dir(spark)}/load_cloze_inputs/vocabulary"
     vocab.write.mode("overwrite").parquet(vocab_path)
     vocab = spark.read.parquet(vocab_path)
-    mask_idx = _mask_index(vocab)
     records = (read_table(spark, root, "cloze_records")
                .withColumn("_fail", rec.cloze_failure(check_values=True)))
     _quarantine(records.where(F.col("_fail").isNotNull())
                 .select("sample_id", F.col("_fail").alias("feature")), "load_cloze_inputs")
-    good = records.where(F.col("_fail").isNull()).drop("_fail")
+    return mask_cloze_records(records.where(F.col("_fail").isNull()).drop("_fail"), vocab, epoch)
+
+
+def mask_cloze_records(good: DataFrame, vocab: DataFrame, epoch: int) -> DataFrame:
+    """Encoded model inputs of well-formed cloze records, with the masks of one epoch.
+
+    Records with several masks get new positions in each epoch; those with one keep theirs.
+    """
+    mask_idx = _mask_index(vocab)
     slots = rec.cloze_slots(F.col("split"))
     c = rec.live_count()
     m = array_sum_long(F.col("input_mask"))

@@ -42,8 +42,8 @@ def read_record_splits(spark: SparkSession, path: str, schema: str) -> DataFrame
     frames = [record_files.read_split(spark, path, s, schema) for s in SPLITS if s in present]
     if not frames:
         return spark.createDataFrame([], f"split string, {schema}")
-    out = frames[0]
-    for f in frames[1:]:
+    out = spark.createDataFrame([], "split string, rows bigint")
+    for f in frames:
         out = out.unionByName(f)
     return out
 
@@ -84,8 +84,8 @@ def publish_split_dataset(samples: DataFrame, root: str, version: str) -> DataFr
     written = write_split_folders(samples, path)
     frames = [read_split_folder(spark, path, s).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(s).alias("split"), "rows") for s in written]
-    out = frames[0]
-    for f in frames[1:]:
+    out = spark.createDataFrame([], "split string, rows bigint")
+    for f in frames:
         out = out.unionByName(f)
     return out
 

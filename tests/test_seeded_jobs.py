@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from seqforge.operators.records import cloze_failure
 from seqforge.plans import preprocess, records
+from seqforge.session import read_table
 
 
 def _root():
@@ -69,3 +71,17 @@ def test_cloze_dataset_samples(spark):
             assert c == min(40, max(1, int(m * 0.2)))
         assert len(set(live)) == c and all(0 <= p < m for p in live)
         assert list(r["masked_lm_ids"])[:c] == [r["input_ids"][p] for p in live]
+
+
+def test_train_masks_change_with_the_epoch(spark):
+    root = _root()
+    vocab = records.count_lines_vocabulary(spark, root, with_mask=True)
+    stored = read_table(spark, root, "cloze_records").where(
+        cloze_failure(check_values=True).isNull())
+    first, again, second = (
+        {r["sample_id"]: r for r in records.mask_cloze_records(stored, vocab, epoch).collect()}
+        for epoch in (1, 1, 2))
+    assert first == again
+    several = {i for i, r in first.items() if sum(w > 0 for w in r["masked_lm_weights"]) > 1}
+    moved = {i for i in first if first[i]["input_ids"] != second[i]["input_ids"]}
+    assert moved and moved <= several
