@@ -1,14 +1,16 @@
-"""Repeated passages: content-defined chunks of lines that occur in more than one place.
+"""Repeated passages: neighbouring lines, or one long line, that occur in more than one place.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends.  So the cuts depend
-only on the lines around them, and a passage copied into another text gets the same cuts there,
-wherever it stands.  Of equal chunks of two or more lines, the first one (by document and place)
-stays; the others are removed once their bytes have been compared with it.
+Every two neighbouring lines are looked up together, so a passage is found whatever its length and
+whatever stands around it: its lines are those of the pairs that it shares with an earlier place (by
+document and line).  Blank lines are no passage by themselves; they belong to the pair around them.
+A line of many words counts alone too.  Lines go once their bytes have been compared, and the first
+place of each line always stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -18,70 +20,94 @@ from pyspark.sql import functions as F
 from seqforge.llm.prefilter import likely_in
 from seqforge.session import checkpoint_dir, ship_package
 
-#: Lines that the rolling hash covers, and the mean number of lines until a cut.
-WINDOW, MEAN_LINES = 2, 2
-_CHUNK = "doc_id bigint, line int, lines int, digest binary, chunk string"
-
-
-def chunks(text: str) -> Iterator[tuple[int, int, str]]:
-    """First line, number of lines and text of every chunk of two or more lines."""
-    lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode()) for line in lines]
-    start, rolling = 0, 0
-    for i, own in enumerate(hashes):
-        rolling = (rolling * 0x9E3779B1 + own) & 0xFFFFFFFFFFFFFFFF
-        if i >= WINDOW:
-            rolling = (rolling - hashes[i - WINDOW] * 0x9E3779B1 ** WINDOW) & 0xFFFFFFFFFFFFFFFF
-        if i + 1 == len(lines) or i > start and (rolling >> 32) % MEAN_LINES == 0:
-            if i > start:
-                yield start, i + 1 - start, "\n".join(lines[start:i + 1])
-            start = i + 1
+#: A single line is a passage if it has more words than this.
+LINE_WORDS = 50
+#: Characters of passages after which a task sends on what it has.
+_SEND = 16 << 20
+_PASSAGE = "doc_id bigint, line int, lines int, digest binary"
+
+
+def chunks(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """First line, number of lines and digest of every two neighbouring lines and every long line."""
+    lines, before, digest_before = text.split("\n"), -1, b""
+    for i, line in enumerate(lines):
+        if not line or line.isspace():
+            continue
+        digest = xxhash.xxh128_digest(line.encode())
+        if len(line) > 2 * LINE_WORDS and len(line.split(None, LINE_WORDS)) > LINE_WORDS:
+            yield i, 1, digest
+        if before >= 0:
+            between = "\n".join(lines[before + 1:i + 1])[:-len(line)].encode() if i > before + 1 else b""
+            yield before, i + 1 - before, xxhash.xxh128_digest(digest_before + between + digest)
+        before, digest_before = i, digest
+
+
+def _find(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "line", "lines", "digest", "passage"][:4 + with_text]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.string()]
 
+    def send(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types[:len(names)])],
+            names)
 
-def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.string()]
     for batch in batches:
-        rows = [(doc, line, count, xxhash.xxh128_digest(chunk.encode()), chunk)
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                for line, count, chunk in chunks(text.as_py() or "")]
-        columns = zip(*rows) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(c), t) for c, t in zip(columns, types)],
-            ["doc_id", "line", "lines", "digest", "chunk"])
+        rows, size = [], 0
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py() or ""
+            lines = text.split("\n") if with_text else []
+            for line, count, digest in chunks(text):
+                row = (doc, line, count, digest)
+                if with_text:
+                    row += ("\n".join(lines[line:line + count]),)
+                    size += len(row[4])
+                rows.append(row)
+                if size > _SEND:
+                    yield send(rows)
+                    rows, size = [], 0
+        yield send(rows)
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, lines`` of every chunk that an earlier place has byte for byte.
+    """``doc_id, line, lines`` of all lines that an earlier place has byte for byte.
 
-    Only chunks whose digest occurs twice send their text through a shuffle, and each task sends
-    equal texts once.  Should different texts share a digest, all of them stay.
+    Only passages whose digest occurs twice send their text through a shuffle, and each task sends
+    equal texts once.  Should different texts share a digest, all of them stay.  A passage that
+    overlaps its own first place, as in a run of equal lines, is no copy of it.
     """
     checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
-    found = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_chunk, _CHUNK)
+    own = docs.where("doc_id is not null").select("doc_id", "text")
+    found = own.mapInArrow(partial(_find, with_text=False), _PASSAGE)
     place = F.struct("doc_id", "line")
     several = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                .where("first < last").select("digest", "first").checkpoint())
-    texts = likely_in(found, ["digest"], several).select("digest", "chunk").distinct()
+    texts = (likely_in(own.mapInArrow(partial(_find, with_text=True), f"{_PASSAGE}, passage string"),
+                       ["digest"], several).select("digest", "passage").distinct())
     equal = texts.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts = 1")
     # Checkpointed, so that both sides are dealt anew and Spark can split the largest groups.
     first = several.join(equal.select("digest"), "digest").checkpoint()
-    return (likely_in(found.drop("chunk"), ["digest"], first).join(first, "digest")
-            .where(place != F.col("first")).select("doc_id", "line", "lines"))
+    return (likely_in(found, ["digest"], first).join(first, "digest")
+            .where("doc_id > first.doc_id or line >= first.line + lines")
+            .select("doc_id", "line", "lines"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks cut out of ``text``, and ``removed_lines``.
+    """``docs`` with repeated passages cut out of ``text``, and ``removed_lines``.
 
-    A null text stays null.  A text that consists of repeated chunks only becomes empty.  Rows that
+    A null text stays null.  A text that consists of repeated passages only becomes empty.  Rows that
     repeat an id are treated alike.
     """
     spans = (repeated_chunks(docs).groupBy(F.col("doc_id").alias("_doc"))
              .agg(F.collect_set(F.struct("line", "lines")).alias("_spans")))
     joined = docs.join(spans, docs["doc_id"] == spans["_doc"], "left")
-    keep = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.exists(
-        "_spans", lambda s: (i >= s["line"]) & (i < s["line"] + s["lines"])))
-    removed = F.aggregate("_spans", F.lit(0), lambda total, s: total + s["lines"])
-    return (joined.withColumn("removed_lines", F.coalesce(removed, F.lit(0)))
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text"))
-                        .otherwise(F.array_join(keep, "\n"))).drop("_doc", "_spans"))
+    every = F.sequence(F.lit(0), F.size(F.split("text", "\n", -1)) - 1)
+    gone = F.flatten(F.transform("_spans", lambda s: F.sequence(
+        s["line"], s["line"] + s["lines"] - 1)))
+    # The lines stand in an array of their own, so that the text is split once and not per line.
+    left = F.transform(F.array(F.split("text", "\n", -1)), lambda lines: F.array_join(
+        F.transform(F.array_except(every, gone), lambda i: F.get(lines, i)), "\n"))[0]
+    cut = F.col("_spans").isNotNull() & F.col("text").isNotNull()
+    return (joined.withColumn("removed_lines", F.when(cut, F.size(F.array_intersect(every, gone)))
+                              .otherwise(0))
+            .withColumn("text", F.when(cut, left).otherwise(F.col("text"))).drop("_doc", "_spans"))

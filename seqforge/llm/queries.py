@@ -60,7 +60,7 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the multi-line passages that an earlier place already has."""
+    """All documents without the passages that an earlier place already has."""
     return line_dedup.drop_repeated_chunks(read_table(spark, root, "documents"))
 
 

@@ -99,3 +99,17 @@ def test_repeated_passages(docs):
     left = got[2].text.split("\n")
     assert set(own[1]) <= set(left) and got[2].removed_lines >= 20
     assert len(left) + got[2].removed_lines == 36
+
+
+def test_short_passages_in_other_surroundings(docs):
+    pair, long_line = ["first of two", "second of two"], " ".join(words(7, 60))
+    texts = ["\n".join([*pair, "", "tail", long_line, "short"])]
+    texts += ["\n".join([f"before {d}", *pair, f"after {d}", long_line, f"x {d}", "short"])
+              for d in range(20)]
+    texts += ["same\nsame\nsame", "same\nsame\nsame\nsame\nend", "head\n\na", "head\n\nb"]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_chunks(docs(texts)).collect()}
+    assert got[1] == (texts[0], 0)
+    assert [got[d + 2] for d in range(20)] == [
+        (f"before {d}\nafter {d}\nx {d}\nshort", 3) for d in range(20)]
+    assert [got[i] for i in (22, 23, 24, 25)] == [
+        ("same\nsame\nsame", 0), ("end", 4), (texts[-2], 0), (texts[-1], 0)]
