@@ -115,3 +115,23 @@ def test_licence_notices(docs):
     texts = [*plain, "Intro here.\nReleased under the MIT License.\nEnd.", None, ""]
     got = [(r.doc_id, r.line, r.family) for r in license_scan.find_licences(docs(texts)).collect()]
     assert got == [(61, 1, "mit")]
+
+
+def test_licence_texts_over_several_lines(docs):
+    plain = [f"Paragraph {i} tells of rivers and hills.\nIt has a second line {i}." for i in range(60)]
+    library = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    full = (license_scan._TEXTS / "gpl-3.txt").read_text()
+    texts = [*plain, f"Intro.\n{library.replace('library', 'program').replace('Lesser ', '')}",
+             f"Intro.\n{library}", mit, full, "Licensed under the MIT License.\nReleased under the MIT License."]
+    got = [(r.doc_id, r.line, r.family) for r in license_scan.find_licences(docs(texts)).collect()]
+    assert sorted(got) == [(61, 1, "gpl"), (62, 1, "gpl-lesser"), (63, 0, "mit"), (64, 0, "gpl"),
+                           (65, 0, "mit"), (65, 1, "mit")]
