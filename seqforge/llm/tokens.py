@@ -3,7 +3,7 @@
 A tokenizer of this kind cuts a text into words before it looks up pieces, and a word's ids do not
 depend on its neighbours.  So each distinct word is encoded once per worker by the ``tokenizers``
 library, and a text's ids are the joined ids of its words.  Texts with white space other than single
-spaces and line breaks between words, on which the library's cuts are less simple, are encoded whole.
+spaces and line breaks between words, on which the library's cuts are less simple, are encoded whole; so are texts with a zero character.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         if ("  " in text or "\n\n" in text or " \n" in text or "\n " in text
-                or text[-1:] in (" ", "\n", "") or text[0] in " \n"
+                or text[-1:] in (" ", "\n", "") or text[0] in " \n" or "\0" in text
                 or any(c in text for c in _ODD_SPACE)):
             return self._bytes(self._ids([text])[0])
         # A word is kept with the line break before it, or without the space before it; the first

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from seqforge.llm import chat_format, language_id, license_scan, packing, token_store, warc
+from seqforge.llm.tokens import WordEncoder
 
 #: Made-up texts for the test: odd white space, control strings, several scripts, no text.
 TEXTS = ["Hello there, world. It's fine!", None, "", " ", "a  b\n\nc \td", "<|endoftext|> ok", "日本 語",
@@ -135,3 +136,11 @@ furnished to do so, subject to the following conditions:"""
     got = [(r.doc_id, r.line, r.family) for r in license_scan.find_licences(docs(texts)).collect()]
     assert sorted(got) == [(61, 1, "gpl"), (62, 1, "gpl-lesser"), (63, 0, "mit"), (64, 0, "gpl"),
                            (65, 0, "mit"), (65, 1, "mit")]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_zero_characters_are_encoded(name):
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    # Made-up text with zero characters, as raw web pages can hold.
+    for text in ("a b c", "a \0b c", "\0a b", "a\0 b"):
+        assert encoder.encode(text) == ids(name, text, 0)[:-1].tobytes()
