@@ -18,15 +18,16 @@ from seqforge.llm.packing import pack_documents
 from seqforge.llm.queries import tokenizer_file
 from seqforge.session import fresh_output_path, read_table
 
-#: A text stays if one language is likelier than all others together.
-LEAST_SCORE = 0.5
+#: A text stays if the labelled texts teach at least a part of this share of its words.  How likely its
+#: language is does not count, as languages that are alike share their texts' probability.
+LEAST_KNOWN = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without letters and texts in no language that the labels teach."""
     found = docs.withColumn("_found", language(F.col("text"), fit(docs), spark))
     return found.where((F.col("_found.lang_pred") != UNDETERMINED)
-                       & (F.col("_found.score") >= LEAST_SCORE)).drop("_found")
+                       & (F.col("_found.known") >= LEAST_KNOWN)).drop("_found")
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -84,21 +84,24 @@ class LanguageModel:
         return None if at is None else self.tables[kind][1][at]
 
     def _score_word(self, word: str) -> np.ndarray:
+        """Scores by language, and 1 if training saw the word or a part of it, else 0."""
         if self._places is None:
             self._places = [{item: i for i, item in enumerate(items.to_pylist())}
                             for items, _ in self.tables]
         known = self._find(_WORD_KIND, word)
         if known is not None:
-            return known
+            return np.append(known, np.float32(1))
         marked, at, total = f"<{word}>", 0, np.zeros(len(self.languages), np.float32)
+        seen = False
         while at < len(marked):
             for n in range(min(LONGEST, len(marked) - at), 0, -1):
                 found = self._find(n, marked[at:at + n])
                 if found is not None:
                     total = total + found
+                    seen = seen or marked[at:at + n] not in ("<", ">")
                     break
             at += n
-        return total
+        return np.append(total, np.float32(seen))
 
     def _rows_of(self, words: list[str]) -> list[int]:
         """Where the scores of ``words`` stand in ``_scores``; new words are scored first."""
@@ -108,7 +111,7 @@ class LanguageModel:
         except KeyError:
             if len(rows) > CACHE_WORDS or self._scores is None:
                 rows.clear()
-                self._scores = np.empty((1 << 16, len(self.languages)), np.float32)
+                self._scores = np.empty((1 << 16, len(self.languages) + 1), np.float32)
             new = [w for w in dict.fromkeys(words) if w not in rows]
             while len(rows) + len(new) > len(self._scores):
                 self._scores = np.concatenate([self._scores, np.empty_like(self._scores)])
@@ -117,17 +120,18 @@ class LanguageModel:
                 rows[word] = len(rows)
             return [rows[w] for w in words]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language of a text and a score from 0 to 1."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The language of a text, a score from 0 to 1 and the share of words that are known in part."""
         words = _words(text or "")
         if not words or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         rows = self._rows_of(words)
-        total = self._scores[rows].sum(axis=0, dtype=np.float64)
+        *total, known = self._scores[rows].sum(axis=0, dtype=np.float64)
+        total = np.array(total)
         # Neighbouring words are no independent evidence, so their number counts by its root.
         odds = np.exp((total - total.max()) / np.sqrt(len(words)))
         best = int(np.argmax(total))
-        return self.languages[best], float(odds[best] / odds.sum())
+        return self.languages[best], float(odds[best] / odds.sum()), known / len(words)
 
 
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
@@ -165,14 +169,18 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
 
 
 def language(text: Column, model: LanguageModel, spark) -> Column:
-    """``lang_pred, score`` of a text column: ``und`` and 0 if a text is null or has no letter."""
+    """``lang_pred, score, known`` of a text column: ``und`` and 0 if a text is null or has no letter.
+
+    ``score`` is low where languages are alike; ``known`` is the share of words that training saw at
+    least in part, whatever their language.
+    """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts],
-                            columns=["lang_pred", "score"])
+                            columns=["lang_pred", "score", "known"])
 
     return predict(text)
 
@@ -187,4 +195,4 @@ def language_report(docs: DataFrame) -> DataFrame:
     model = fit(docs.where(~held_out(F.col("doc_id"))))
     found = language(F.col("text"), model, docs.sparkSession)
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                       found.alias("found")).select("doc_id", "held_out", "found.*")
+                       found.alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")

@@ -3,7 +3,8 @@
 A tokenizer of this kind cuts a text into words before it looks up pieces, and a word's ids do not
 depend on its neighbours.  So each distinct word is encoded once per worker by the ``tokenizers``
 library, and a text's ids are the joined ids of its words.  Texts with white space other than single
-spaces and line breaks between words, on which the library's cuts are less simple, are encoded whole; so are texts with a zero character.
+spaces and line breaks between words, on which the library's cuts are less simple, are encoded whole;
+so are texts with a zero character.
 """
 
 from __future__ import annotations

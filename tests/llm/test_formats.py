@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from seqforge.llm import chat_format, language_id, license_scan, packing, token_store, warc
 from seqforge.llm.tokens import WordEncoder
 
@@ -144,3 +145,12 @@ def test_zero_characters_are_encoded(name):
     # Made-up text with zero characters, as raw web pages can hold.
     for text in ("a b c", "a \0b c", "\0a b", "a\0 b"):
         assert encoder.encode(text) == ids(name, text, 0)[:-1].tobytes()
+
+
+def test_texts_that_languages_share_stay(spark):
+    # Made-up labels: three languages with the same words, and a text in a script that none has.
+    rows = [(i, "dobar dan svima", ("bs", "hr", "sr")[i % 3]) for i in range(30)]
+    rows += [(30, "dan", None), (31, "dobar dan", None), (32, "日本 語", None), (33, "12 !", None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(32))
