@@ -42,8 +42,8 @@ def read_record_splits(spark: SparkSession, path: str, schema: str) -> DataFrame
     frames = [record_files.read_split(spark, path, s, schema) for s in SPLITS if s in present]
     if not frames:
         return spark.createDataFrame([], f"split string, {schema}")
-    out = spark.createDataFrame([], "split string, rows bigint")
-    for f in frames:
+    out = frames[0]
+    for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
