@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from seqforge.llm import (decontamination, exact_dedup, jaccard_join, language_id, license_scan,
-                          line_dedup, packing, token_store, warc)
+                          line_dedup, packing, token_alignment, token_store, vector_search, warc)
 from seqforge.session import fresh_output_path, read_table
 
 
@@ -67,3 +67,16 @@ def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def scan_licences(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return license_scan.find_licences(read_table(spark, root, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in all documents."""
+    return token_alignment.alignment_report(read_table(spark, root, "documents"),
+                                            tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"))
+
+
+def search_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
