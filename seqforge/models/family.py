@@ -50,9 +50,9 @@ def evaluate_family(family: ModelFamily, params: dict, samples: DataFrame, vocab
                              {"label": "label_token", "top_k": "top_tokens"})
     write_predictions_csv(prediction_table(decoded, k), predictions_path)
     metrics = fitting.score_metrics(scores, k)
-    out = metrics.toPandas()
+    out = [tuple(r) for r in metrics.collect()]
     scores.unpersist()
-    return samples.sparkSession.createDataFrame(out)
+    return samples.sparkSession.createDataFrame(out, metrics.schema)
 
 
 class MeanItemVectorScorer:

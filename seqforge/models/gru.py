@@ -45,7 +45,8 @@ class NextItemGRU:
     def no_decay() -> set[str]:
         return {"bias", "recurrent_bias"}
 
-    def _forward(self, p, ids, mask):
+    def _forward(self, p, ids, mask, keep=True):
+        """States after the last filled place, and what the gradients need unless ``keep`` is off."""
         b, t_max = ids.shape
         h_dim = self.hidden
         lengths = mask.sum(axis=1)
@@ -61,22 +62,27 @@ class NextItemGRU:
             n = np.tanh(a[:, 2 * h_dim:] + r * u[:, 2 * h_dim:])
             h_new = z * h + (1 - z) * n
             m = (t < lengths)[:, None].astype(h.dtype)
-            cache.append((x, h, z, r, n, u, m))
+            if keep:
+                cache.append((x, h, z, r, n, u, m))
             h = m * h_new + (1 - m) * h
         return h, cache
 
     def logits(self, p, batch) -> np.ndarray:
         """``[B, V+1]`` scores of every output index."""
-        h, _ = self._forward(p, batch["input_ids"], batch["input_mask"])
+        h, _ = self._forward(p, batch["input_ids"], batch["input_mask"], keep=False)
         return h @ p["embedding"].T
 
+    def row_bytes(self, length: int, slots: int = 1) -> int:
+        """About how much memory the scores of one row take."""
+        return 8 * (3 * (self.vocab_size + 1) + 12 * self.hidden)
+
     def slot_logits(self, p, batch):
         """Scores per prediction slot: ``(logits [S, V+1], labels [S], weights [S], row [S])``."""
         lg = self.logits(p, batch)
         n = lg.shape[0]
         return lg, batch["label"], np.ones(n, lg.dtype), np.arange(n)
 
-    def loss_and_grads(self, p, batch):
+    def loss_and_grads(self, p, batch, rng=None):
         ids, mask, label = batch["input_ids"], batch["input_mask"], batch["label"]
         b = ids.shape[0]
         h_dim = self.hidden

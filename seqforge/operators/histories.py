@@ -10,7 +10,7 @@ with a large share of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.operators.interactions import ITEM, TS, USER
@@ -73,3 +73,17 @@ def history_blocks(interactions: DataFrame, block_len: int, min_count: int = 5)
     return grouped.select(USER, "block", F.col("n").cast("long").alias("n"),
                           part(0).alias("items"),
                           F.when(F.col("block") > 0, part(1)).alias("prev_items"))
+
+
+def history_tails(interactions: DataFrame, length: int) -> DataFrame:
+    """``user_id, items``: the last ``length`` items of every user's history, in order.
+
+    The rank limit is applied to each task's rows before the shuffle, so no task gets more of a user
+    than ``length`` rows from each other task, however long the history is.
+    """
+    latest = Window.partitionBy(USER).orderBy(F.col(TS).desc(), F.col(ITEM).desc())
+    kept = (interactions.withColumn("_back", F.row_number().over(latest))
+            .where(F.col("_back") <= int(length)))
+    return (kept.groupBy(USER).agg(F.sort_array(F.collect_list(F.struct("_back", ITEM)), asc=False)
+                                   .alias("_v"))
+            .select(USER, F.transform("_v", lambda v: v[ITEM]).alias("items")))

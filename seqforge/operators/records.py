@@ -74,9 +74,9 @@ def positive_weights(weights: str = "masked_lm_weights") -> Column:
     return F.size(F.filter(F.col(weights), lambda w: w > 0)).cast("int")
 
 
-def redraw_positions(c: Column, m: Column, seed: int, epoch: int, key: Column) -> Column:
+def redraw_positions(c: Column, m: Column, seed: int, epoch: int, *key: Column) -> Column:
     """``c`` fresh distinct positions in ``0 .. m-1`` for record ``key`` and ``epoch``."""
-    return random_distinct_positions(c, m, seed, key, F.lit(int(epoch)))
+    return random_distinct_positions(c, m, seed, *key, F.lit(int(epoch)))
 
 
 def mask_ids(ids: Column, live: Column, mask_idx: Column) -> Column:

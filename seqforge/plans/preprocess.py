@@ -8,6 +8,8 @@ and samples generated block-locally -> item counts from closed-form window cover
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from seqforge.operators.histories import user_histories as histories_of
 from seqforge.operators.interactions import ITEM, TS, USER
 from seqforge.operators.windows import cut_windows, resolve_step
 from seqforge.plans.presets import CLOZE, NEXT_ITEM, ClozePreset, NextItemPreset
-from seqforge.session import read_table, results_dir
-from seqforge.sources.datasets import (read_split_folders, read_text_lines, split_name,
-                                       write_single_text_shard, write_split_folders)
+from seqforge.session import checkpoint_dir, read_table, results_dir
+from seqforge.sources.datasets import (publish_version, read_text_lines, read_version, split_name,
+                                       write_single_text_shard)
 
 WINDOW_COLUMNS = [USER, "sample_type", "end_idx", "input_ids"]
 
@@ -182,16 +184,23 @@ def shuffle_order(df: DataFrame, seed: int, key: list[str], num_partitions: int
             .sortWithinPartitions("_shuffle", *key).drop("_shuffle"))
 
 
-def scatter_order(df: DataFrame, seed: int, key: list[str], num_partitions: int | None = None):
-    """Rows redistributed at random for writing: hash-partitioned on a seeded hash of
-    ``key`` and sorted by ``split`` and the hash within each partition, the order in which a
-    write by split keeps them.  Unlike ``shuffle_order`` there is no sampling pass over the
-    input, so an expensive input is computed once."""
+def scatter(df: DataFrame, seed: int, key: list[str], num_partitions: int | None = None) -> DataFrame:
+    """Rows dealt to partitions at random, by a seeded hash of ``key``.  Unlike ``shuffle_order`` there
+    is no sampling pass over the input, so an expensive input is computed once."""
     from seqforge.functions.hashing import seeded_hash
     from seqforge.session import shuffle_partitions
     parts = num_partitions or shuffle_partitions(df.sparkSession)
+    return df.repartition(parts, seeded_hash(seed, *[F.col(k) for k in key]))
+
+
+def scatter_order(df: DataFrame, seed: int, key: list[str], num_partitions: int | None = None,
+                  dealt: bool = False) -> DataFrame:
+    """Rows redistributed at random for writing, and sorted by ``split`` and a seeded hash of ``key``
+    within each partition, the order in which a write by split keeps them.  Rows that are ``dealt``
+    already stay in their partition."""
+    from seqforge.functions.hashing import seeded_hash
     h = seeded_hash(seed, *[F.col(k) for k in key])
-    return (df.withColumn("_shuffle", h).repartition(parts, "_shuffle")
+    return ((df if dealt else scatter(df, seed, key, num_partitions)).withColumn("_shuffle", h)
             .sortWithinPartitions("split", "_shuffle", *key).drop("_shuffle"))
 
 
@@ -199,49 +208,116 @@ CLOZE_SAMPLE_COLUMNS = [USER, "sample_type", "end_idx", "dup_idx", *sample_ops.C
 NEXT_ITEM_SAMPLE_COLUMNS = [USER, "sample_type", "end_idx", "input_ids", "input_mask", "label"]
 
 
-def prepare_cloze(spark: SparkSession, ratings_root: str, out: str,
-                  preset: ClozePreset = CLOZE, version: str = "v1") -> DataFrame:
-    """Cloze pipeline: samples written as ``out/version/{train,val,test}`` (train rows in
-    a seeded random order) and train item counts as ``out/version/train_item_counts``.
-    Returns the samples read back from storage."""
-    blocks = interaction_blocks(spark, ratings_root, preset.max_len, preset.min_count,
-                     preset.rating_threshold)
-    step = resolve_step(preset.max_len, preset.proportion, preset.step_override)
-    windows = cut_windows(blocks, preset.max_len, train_step=step)
-    samples = sample_ops.cloze_samples(windows, preset.max_len, preset.duplication,
-                                       preset.max_predictions, preset.mask_ratio, preset.seed)
-    return _publish(samples, CLOZE_SAMPLE_COLUMNS, ["sample_type", USER, "end_idx", "dup_idx"],
-                    cloze_train_counts(blocks, preset), out, version, preset.seed)
-
-
-def prepare_next_item(spark: SparkSession, ratings_root: str, out: str,
-                      preset: NextItemPreset = NEXT_ITEM, version: str = "v1") -> DataFrame:
-    """Next-item pipeline, written like ``prepare_cloze``; returns the samples read back."""
-    blocks = interaction_blocks(spark, ratings_root, preset.max_len, preset.min_count,
-                     preset.rating_threshold)
-    step = resolve_step(preset.max_len, preset.proportion, preset.step_override)
-    windows = cut_windows(blocks, preset.max_len, train_step=step)
-    samples = sample_ops.next_item_samples(windows, preset.max_len)
-    return _publish(samples, NEXT_ITEM_SAMPLE_COLUMNS, ["sample_type", USER, "end_idx"],
-                    next_item_train_counts(blocks, preset), out, version, preset.seed)
+def prepare_cloze(interactions: DataFrame, out: str, preset: ClozePreset = CLOZE,
+                  version: str = "v1") -> DataFrame:
+    """Cloze pipeline: publishes ``out/version`` with train, val and test samples (train rows in a
+    seeded random order), train item counts and the vocabulary.  Returns the samples read back.
+
+    ``interactions`` has ``user_id, item_id, ts`` (see ``select_interactions``).
+    """
+    blocks = history_blocks(interactions, preset.max_len, preset.min_count)
 
+    def samples(windows):
+        return sample_ops.cloze_samples(windows, preset.max_len, preset.duplication,
+                                        preset.max_predictions, preset.mask_ratio, preset.seed)
 
-def _publish(samples, columns, key, counts, out, version, seed) -> DataFrame:
-    spark = samples.sparkSession
+    return _publish(blocks, samples, CLOZE_SAMPLE_COLUMNS, cloze_train_counts(blocks, preset), out,
+                    version, preset, with_mask=True)
+
+
+def prepare_next_item(interactions: DataFrame, out: str, preset: NextItemPreset = NEXT_ITEM,
+                      version: str = "v1") -> DataFrame:
+    """Next-item pipeline, published like ``prepare_cloze``; returns the samples read back."""
+    blocks = history_blocks(interactions, preset.max_len, preset.min_count)
+    return _publish(blocks, lambda w: sample_ops.next_item_samples(w, preset.max_len),
+                    NEXT_ITEM_SAMPLE_COLUMNS, next_item_train_counts(blocks, preset), out, version,
+                    preset, with_mask=False)
+
+
+def _publish(blocks, samples, columns, counts, out, version, preset, with_mask) -> DataFrame:
+    """The short windows are dealt at random; they are copied and padded where they arrive."""
+    spark = blocks.sparkSession
     path = f"{out.rstrip('/')}/{version}"
-    ordered = scatter_order(samples.select(*columns).withColumn("split", split_name()), seed, key)
-    write_split_folders(ordered, path)
-    write_item_counts_file(counts, f"{path}/train_item_counts")
-    back = read_split_folders(spark, path)
-    return back.select(*columns)
+    step = resolve_step(preset.max_len, preset.proportion, preset.step_override)
+    windows = cut_windows(blocks, preset.max_len, train_step=step).select(*WINDOW_COLUMNS)
+    built = samples(scatter(windows, preset.seed, ["sample_type", USER, "end_idx"]))
+    key = [c for c in ("sample_type", USER, "end_idx", "dup_idx") if c in columns]
+    ordered = scatter_order(built.select(*columns).withColumn("split", split_name()), preset.seed, key,
+                            dealt=True)
+    # Both the counts file and the vocabulary are made from these few rows.
+    checkpoint_dir(spark)
+    counts = counts.checkpoint()
+    publish_version(ordered, counts, vocab_ops.build_vocabulary(counts, with_mask), path,
+                    write_item_counts_file)
+    return read_version(spark, path).samples.select(*columns)
 
 
 def prepare_cloze_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Ratings to cloze train/val/test samples and item counts, with the cloze preset."""
-    return prepare_cloze(spark, root, f"{results_dir(spark)}/prepare_cloze_dataset")
+    return prepare_cloze(_interactions(spark, root, CLOZE.rating_threshold),
+                         f"{results_dir(spark)}/prepare_cloze_dataset")
 
 
 def prepare_next_item_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Ratings to next-item train/val/test samples (every prefix) and item counts."""
-    return prepare_next_item(spark, root, f"{results_dir(spark)}/prepare_next_item_dataset")
-
+    return prepare_next_item(_interactions(spark, root, NEXT_ITEM.rating_threshold),
+                             f"{results_dir(spark)}/prepare_next_item_dataset")
+
+
+def prepare_datasets_from_ingested_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ratings CSV lines to a published cloze dataset: lines that do not parse go to the
+    quarantine, the others through histories, windows and samples.  Returns the samples."""
+    from seqforge.plans.storage import ingest_ratings
+    out = f"{results_dir(spark)}/prepare_datasets_from_ingested_csv"
+    ratings = ingest_ratings(read_table(spark, root, "rating_lines"), out)
+    return prepare_cloze(inter_ops.select_interactions(ratings), out)
+
+
+def load_prepared_next_item_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a next-item dataset from ratings and load it from storage as model inputs, encoded
+    with the vocabulary that the version carries."""
+    path = f"{results_dir(spark)}/load_prepared_next_item_dataset"
+    prepare_next_item(_interactions(spark, root), path)
+    return next_item_inputs(spark, f"{path}/v1").select(*NEXT_ITEM_SAMPLE_COLUMNS)
+
+
+def next_item_inputs(spark: SparkSession, path: str) -> DataFrame:
+    """Samples of a published next-item version with items as indices of its own vocabulary."""
+    version = read_version(spark, path)
+    return vocab_ops.encode_ids(version.samples, version.vocabulary, ["input_ids", "label"])
+
+
+def cloze_training_epochs(spark: SparkSession, root: str, epochs: int = 2) -> DataFrame:
+    """Publish a cloze dataset from ratings and load its train samples for several epochs, encoded
+    with the version's own vocabulary and masked anew in each."""
+    path = f"{results_dir(spark)}/cloze_training_epochs"
+    prepare_cloze(_interactions(spark, root), path)
+    parts = [cloze_epoch(spark, f"{path}/v1", epoch) for epoch in range(1, epochs + 1)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def cloze_epoch(spark: SparkSession, path: str, epoch: int) -> DataFrame:
+    """Train inputs of a published cloze version for one epoch."""
+    from seqforge.plans.records import mask_cloze_records
+    version = read_version(spark, path)
+    key = [USER, "end_idx", "dup_idx"]
+    masked = mask_cloze_records(version.samples.where("split = 'train'"), version.vocabulary, epoch, key)
+    return masked.select(*key, F.lit(epoch).alias("epoch"), *sample_ops.CLOZE_COLUMNS)
+
+
+def purchases(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """Bought parts as interactions.  Part keys count from 0, which means padding, so ids are one
+    higher; the order's date is the time."""
+    known = (orders.where("o_custkey is not null and o_orderdate is not null")
+             .select("o_orderkey", F.col("o_custkey").alias(USER), F.col("o_orderdate").alias(TS)))
+    return (lineitem.where("l_partkey >= 0").join(known, F.col("l_orderkey") == F.col("o_orderkey"))
+            .select(F.col(USER).cast("bigint"), (F.col("l_partkey") + 1).cast("bigint").alias(ITEM), TS))
+
+
+def purchase_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Write each customer's purchase history and return every-prefix windows of them."""
+    bought = purchases(read_table(spark, root, "orders"), read_table(spark, root, "lineitem"))
+    (histories_of(bought).select(USER, "items", "n").write.mode("overwrite")
+     .parquet(f"{results_dir(spark)}/purchase_histories/histories"))
+    blocks = history_blocks(bought, NEXT_ITEM.max_len, NEXT_ITEM.min_count)
+    return cut_windows(blocks, NEXT_ITEM.max_len, train_step=1).select(*WINDOW_COLUMNS)

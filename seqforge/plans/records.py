@@ -16,6 +16,7 @@ from seqforge.operators import records as rec
 from seqforge.operators import vocabulary as vocab_ops
 from seqforge.plans.presets import BATCH_SIZE
 from seqforge.session import read_table, results_dir
+from seqforge.sources.datasets import list_children
 
 SEED = 42
 
@@ -36,6 +37,16 @@ def count_lines_vocabulary(spark: SparkSession, root: str, with_mask: bool = Tru
     return vocab
 
 
+def stored_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The cloze vocabulary of the imported counts file, built only if no earlier load stored it."""
+    lines = read_table(spark, root, "count_lines")
+    mark = lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("line_no", "line"))).first()
+    path = f"{results_dir(spark)}/vocabularies/{mark[0]}-{(mark[1] or 0) & (2 ** 64 - 1):016x}"
+    if "_SUCCESS" not in list_children(spark, path):
+        vocab_ops.import_vocabulary(lines, with_mask=True).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _mask_index(vocab: DataFrame) -> int:
     row = vocab.where(F.col("token") == vocab_ops.MASK).select("idx").first()
     return int(row["idx"])
@@ -129,14 +140,11 @@ def load_cloze_inputs(spark: SparkSession, root: str, epoch: int = 1,
                       vocab: DataFrame | None = None) -> DataFrame:
     """Stored cloze records to encoded, masked model inputs.
 
-    The vocabulary is built once from the counts file and stored beside the inputs;
-    malformed records are quarantined.
+    The vocabulary is built once for each content of the counts file and stored; later loads read
+    it.  Malformed records are quarantined.
     """
     if vocab is None:
-        vocab = count_lines_vocabulary(spark, root, with_mask=True)
-    vocab_path = f"{results_dir(spark)}/load_cloze_inputs/vocabulary"
-    vocab.write.mode("overwrite").parquet(vocab_path)
-    vocab = spark.read.parquet(vocab_path)
+        vocab = stored_vocabulary(spark, root)
     records = (read_table(spark, root, "cloze_records")
                .withColumn("_fail", rec.cloze_failure(check_values=True)))
     _quarantine(records.where(F.col("_fail").isNotNull())
@@ -144,16 +152,19 @@ def load_cloze_inputs(spark: SparkSession, root: str, epoch: int = 1,
     return mask_cloze_records(records.where(F.col("_fail").isNull()).drop("_fail"), vocab, epoch)
 
 
-def mask_cloze_records(good: DataFrame, vocab: DataFrame, epoch: int) -> DataFrame:
+def mask_cloze_records(good: DataFrame, vocab: DataFrame, epoch: int,
+                       key: list[str] | None = None) -> DataFrame:
     """Encoded model inputs of well-formed cloze records, with the masks of one epoch.
 
-    Records with several masks get new positions in each epoch; those with one keep theirs.
+    Records with several masks get new positions in each epoch; those with one keep theirs.  The
+    columns ``key`` (``sample_id`` unless given) tell records apart.
     """
+    key = key or ["sample_id"]
     mask_idx = _mask_index(vocab)
     slots = rec.cloze_slots(F.col("split"))
     c = rec.live_count()
     m = array_sum_long(F.col("input_mask"))
-    fresh = rec.redraw_positions(c, m, SEED, epoch, F.col("sample_id"))
+    fresh = rec.redraw_positions(c, m, SEED, epoch, *map(F.col, key))
     good = good.withColumn(
         "_live", F.when(c > 1, fresh).otherwise(F.slice("masked_lm_positions", 1, F.greatest(c, F.lit(0)))))
     good = good.withColumn(
@@ -162,7 +173,7 @@ def mask_cloze_records(good: DataFrame, vocab: DataFrame, epoch: int) -> DataFra
     encoded = vocab_ops.encode_ids(good, vocab, ["input_ids"])
     labelled = encoded.withColumn("_labels", rec.gather_labels(F.col("input_ids"), F.col("_pos")))
     return labelled.select(
-        "sample_id", "split",
+        *key, "split",
         rec.mask_ids(F.col("input_ids"), F.col("_live"), F.lit(mask_idx).cast("long"))
         .alias("input_ids"),
         "input_mask",

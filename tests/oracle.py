@@ -10,7 +10,7 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "seqforge" / "plans" / "sql"
 TABLES = ["ratings", "rating_lines", "count_lines", "item_vectors", "cloze_records",
-          "next_item_records", "slot_logits", "slot_states", "train_history"]
+          "next_item_records", "slot_logits", "slot_states", "train_history", "orders", "lineitem"]
 
 
 def sql_text(name: str) -> str:

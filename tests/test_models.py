@@ -1,5 +1,7 @@
 """Model kernels and the distributed fit: gradients, padding, and learning a toy pattern."""
 
+import math
+
 import numpy as np
 import pytest
 from helpers import interactions
@@ -7,26 +9,30 @@ from pyspark.sql import functions as F
 
 from seqforge.models import fitting
 from seqforge.models.gru import NextItemGRU
-from seqforge.models.transformer import ClozeTransformer
+from seqforge.models.transformer import ClozeTransformer, erf
 from seqforge.operators import samples
 from seqforge.operators.histories import history_blocks
 from seqforge.operators.windows import cut_windows
 
 
-def _check_gradients(model, batch, seed=0):
+def _check_gradients(model, batch, seed=0, drops=False):
+    def loss_and_grads(p):
+        # The same elements are dropped each time.
+        return model.loss_and_grads(p, batch, np.random.default_rng(5) if drops else None)
+
     rng = np.random.default_rng(seed)
     p = model.init(1, np.float64)
     for k in p:
         p[k] = p[k] + rng.normal(0, 0.1, p[k].shape)
-    _, g = model.loss_and_grads(p, batch)
+    _, g = loss_and_grads(p)
     for k in p:
         for _ in range(2):
             idx = tuple(int(rng.integers(0, s)) for s in p[k].shape)
             old = p[k][idx]
             p[k][idx] = old + 1e-6
-            up, _ = model.loss_and_grads(p, batch)
+            up, _ = loss_and_grads(p)
             p[k][idx] = old - 1e-6
-            down, _ = model.loss_and_grads(p, batch)
+            down, _ = loss_and_grads(p)
             p[k][idx] = old
             assert (up - down) / 2e-6 == pytest.approx(g[k][idx], rel=1e-4, abs=1e-8), k
 
@@ -38,13 +44,41 @@ def test_gru_gradients():
                                          "label": np.array([2, 6, 1])})
 
 
-def test_transformer_gradients():
+@pytest.mark.parametrize("dropout", [0.0, 0.3])
+def test_transformer_gradients(dropout):
     ids = np.array([[3, 1, 2, 0, 0], [1, 1, 4, 2, 5]])
     batch = {"input_ids": ids, "input_mask": (ids > 0).astype(np.int64),
              "masked_lm_positions": np.array([[1, 0], [3, 2]]),
              "masked_lm_ids": np.array([[1, 3], [2, 4]]),
              "masked_lm_weights": np.array([[1.0, 0.0], [1.0, 1.0]])}
-    _check_gradients(ClozeTransformer(7, max_len=5, hidden=4, layers=2, heads=2, inner=6), batch)
+    _check_gradients(ClozeTransformer(7, max_len=5, hidden=4, layers=2, heads=2, inner=6,
+                                      dropout=dropout), batch, drops=dropout > 0)
+
+
+def test_error_function():
+    x = np.concatenate([np.linspace(-7, 7, 5001), [0.0, 1e-9, 40.0]])
+    assert np.abs(erf(x) - [math.erf(v) for v in x]).max() < 1e-12
+
+
+def test_optimiser_state_lasts_between_epochs(spark):
+    """Two epochs over one partition equal two runs of Adam that share their moments."""
+    rng = np.random.default_rng(1)
+    ids = rng.integers(1, 6, (8, 5))
+    rows = [(i, ids[i].tolist(), [1] * 5, int(ids[i, 0])) for i in range(8)]
+    df = spark.createDataFrame(rows, "sample_id long, input_ids array<long>, input_mask array<long>, "
+                                     "label long").coalesce(1)
+    model, cols = NextItemGRU(6, 4), ["input_ids", "input_mask", "label"]
+    cfg = fitting.FitConfig(batch_size=8, max_epochs=2, patience=9)
+    got = fitting.fit(model, df, df, cols, cfg).params
+    data = {"input_ids": ids, "input_mask": np.ones((8, 5), np.int64), "label": ids[:, 0]}
+    p = model.init(cfg.seed)
+    moments = fitting.no_moments(p)
+    for epoch in (1, 2):
+        lr = cfg.learning_rate * (1 - (epoch - 1) / cfg.decay_epochs)
+        p, moments, _, _ = fitting._adam_run(model, p, moments, [data], cfg, lr,
+                                             np.random.default_rng(epoch))
+    assert moments["steps"][0] == 2
+    assert all(np.allclose(got[k], p[k], atol=1e-6) for k in p)
 
 
 def test_scores_do_not_depend_on_padding():

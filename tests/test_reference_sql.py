@@ -59,6 +59,8 @@ JOBS = {
     "write_item_counts": preprocess.write_item_counts,
     "select_best_epoch": evaluation.select_best_epoch,
     "prepare_next_item_dataset": preprocess.prepare_next_item_dataset,
+    "load_prepared_next_item_dataset": preprocess.load_prepared_next_item_dataset,
+    "purchase_histories": preprocess.purchase_histories,
 }
 
 

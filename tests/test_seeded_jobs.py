@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from seqforge.operators.records import cloze_failure
 from seqforge.plans import preprocess, records
-from seqforge.session import read_table
+from seqforge.session import read_table, results_dir
+from seqforge.sources.datasets import publish_version, read_version, write_split_folders
 
 
 def _root():
@@ -85,3 +86,44 @@ def test_train_masks_change_with_the_epoch(spark):
     several = {i for i, r in first.items() if sum(w > 0 for w in r["masked_lm_weights"]) > 1}
     moved = {i for i in first if first[i]["input_ids"] != second[i]["input_ids"]}
     assert moved and moved <= several
+
+
+def test_epochs_of_a_published_version(spark):
+    """Masks change with the epoch, and loading a version again reads the same vocabulary."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = preprocess.cloze_training_epochs(spark, root).collect()
+    path = f"{results_dir(spark)}/cloze_training_epochs/v1"
+    version = read_version(spark, path)
+    mask = version.vocabulary.where("token = '[MASK]'").first()["idx"]
+    by_key = {}
+    for r in rows:
+        m, c = sum(r["input_mask"]), int(sum(r["masked_lm_weights"]))
+        live = r["masked_lm_positions"][:c]
+        assert len(set(live)) == c and all(0 <= p < m for p in live)
+        assert {i for i, x in enumerate(r["input_ids"]) if x == mask} == set(live)
+        assert len(r["masked_lm_ids"]) == 40 and mask not in r["masked_lm_ids"]
+        assert c == (1 if r["dup_idx"] == 10 else min(40, max(1, m // 5)))
+        by_key.setdefault((r["user_id"], r["end_idx"], r["dup_idx"]), {})[r["epoch"]] = live
+    assert all(set(e) == {1, 2} for e in by_key.values())
+    several = [e for e in by_key.values() if len(e[1]) > 3]
+    assert sum(e[1] != e[2] for e in several) > 0.9 * len(several) > 0
+    assert all(e[1] == e[2] for e in by_key.values() if len(e[1]) == 1)
+    train = preprocess.generate_examples(spark, root).where("sample_type = 0").count()
+    assert len(by_key) == 11 * train
+    again = preprocess.cloze_epoch(spark, path, 1).collect()
+    assert len(again) == len(by_key)
+
+
+def test_half_a_version_is_not_seen(spark, tmp_path):
+    """Until a manifest names them, new parts of a version do not replace the old ones."""
+    frame = spark.range(3).selectExpr("id", "'train' as split")
+    path = str(tmp_path / "v1")
+
+    def publish(size):
+        part = frame.where(f"id < {size}")
+        publish_version(part, part, part, path, lambda df, folder: df.write.parquet(folder))
+
+    publish(1)
+    publish(2)
+    write_split_folders(frame, f"{path}/data-unfinished/samples")
+    assert read_version(spark, path).samples.count() == 2
