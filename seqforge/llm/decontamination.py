@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqforge.llm.prefilter import without
 from seqforge.llm.shingles import mix, shingle_sequences, shingle_sets
-from seqforge.session import ship_package
+from seqforge.session import checkpoint_dir, ship_package
 
 HASHES = 64
 #: Items whose signatures are held at once, as expected number.
@@ -117,13 +118,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
         rows = items.where(block == i).select("item_id", "text").collect()
         index = index_items([r["item_id"] for r in rows],
                             pa.array([r["text"] for r in rows], pa.string()), words)
-        found.append(docs.select("doc_id", "text").mapInArrow(
-            partial(_search, words, percent, spark.sparkContext.broadcast(index)),
-            "doc_id bigint, item_id bigint, contained double"))
+        shared = spark.sparkContext.broadcast(index)
+        own = docs.select("doc_id", "text").mapInArrow(
+            partial(_search, words, percent, shared), "doc_id bigint, item_id bigint, contained double")
+        if blocks > 1:
+            # Each block is searched and released before the next one is read.
+            checkpoint_dir(spark)
+            own = own.checkpoint()
+            shared.unpersist()
+        found.append(own)
     return reduce(DataFrame.unionAll, found)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that contain a test item."""
-    leaks = find_leaks(docs, items, words, percent).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["_leak"], "left_anti")
+    checkpoint_dir(docs.sparkSession)
+    leaks = find_leaks(docs, items, words, percent).select("doc_id").distinct().checkpoint()
+    return without(docs, "doc_id", leaks)

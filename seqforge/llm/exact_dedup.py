@@ -6,7 +6,7 @@ Each step only looks closer at what the step before could not tell apart:
 2. lengths held by one text, then (length, prefix) pairs held by one text, settle those texts;
 3. only the remaining texts are hashed in full.
 
-No text is shuffled.  Which (length, prefix) pairs are shared is handed to the second scan as a
+The search shuffles no text.  Which (length, prefix) pairs are shared is handed to the second scan as a
 bitmap of fixed size, whatever the corpus holds, so its broadcast is bounded; a chance hit in the
 bitmap only costs one more full hash.
 """
@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqforge.llm.prefilter import likely_in
+from seqforge.llm.prefilter import likely_in, with_hits
+from seqforge.session import checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Characters of a text that the second step reads.
@@ -45,6 +46,17 @@ def _hashed_survivors(signed: DataFrame) -> DataFrame:
             .select("id", F.sha2(normalised(F.col("text")), 256).alias("full_hash")))
 
 
+def _groups(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of each id in a group of equal texts, and the groups with more than one row."""
+    per_id = members.groupBy("full_hash", "id").agg(F.count(F.lit(1)).alias("rows"))
+    groups = (per_id.groupBy("full_hash")
+              .agg(F.sum("rows").alias("group_size"), F.max("id").alias("keep_id"))
+              .where("group_size > 1"))
+    # Dealt by another key first, so that both sides of a join get their own exchange and Spark can
+    # split the rows of a very large group over tasks.
+    return per_id, groups.repartition("keep_id")
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``id, keep_id, group_size`` of every row whose text another row has too.
@@ -54,22 +66,33 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
     out; rows that repeat an id count each in ``group_size`` but give one row.  An empty table
     gives an empty result.
     """
-    members = _hashed_survivors(_signed(docs, id_col, text_col)).where("id is not null")
-    groups = (members.groupBy("full_hash")
-              .agg(F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep_id"))
-              .where("group_size > 1"))
-    # Dealt by another key first, so that both sides of the join get their own exchange and
-    # Spark can split the rows of a very large group over tasks.
-    return (members.distinct().join(groups.repartition("keep_id"), "full_hash")
-            .select("id", "keep_id", "group_size"))
+    per_id, groups = _groups(
+        _hashed_survivors(_signed(docs, id_col, text_col)).where("id is not null"))
+    return per_id.join(groups, "full_hash").select("id", "keep_id", "group_size")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts: the one with the largest id."""
-    dropped = (exact_duplicates(docs, id_col, text_col).where("id <> keep_id")
-               .select(F.col("id").alias("_dropped")))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    """``docs`` with one row of each group of equal texts: the one with the largest id.
+
+    Of rows that repeat both id and text one stays, too.  Rows with a null id stay.  Only rows that
+    have a copy, and a few others, go through a shuffle.
+    """
+    checkpoint_dir(docs.sparkSession)
+    per_id, groups = _groups(
+        _hashed_survivors(_signed(docs, id_col, text_col)).where("id is not null"))
+    # Which rows of a group are more than one too many, by id and text.
+    fates = (per_id.join(groups, "full_hash").where("id <> keep_id or rows > 1")
+             .select(F.col("id").alias("_id"), F.col("full_hash").alias("_hash"),
+                     (F.col("id") == F.col("keep_id")).alias("_stays")).checkpoint())
+    marked = with_hits(docs, [id_col], fates.select(F.col("_id").alias(id_col)))
+    digest = F.sha2(normalised(F.col(text_col)), 256)
+    doubtful = (marked.where("_hit").drop("_hit").withColumn("_digest", digest)
+                .join(fates, (F.col(id_col) == F.col("_id")) & (F.col("_digest") == F.col("_hash")), "left"))
+    once = doubtful.where("_stays").dropDuplicates([id_col, "_digest"])
+    return (marked.where("not _hit").drop("_hit")
+            .unionAll(doubtful.where("_stays is null").select(*docs.columns))
+            .unionAll(once.select(*docs.columns)))
 
 
 def duplicate_report(docs: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ from seqforge.session import checkpoint_dir, ship_package
 
 #: Counters of the table that orders shingles, and how many of them travel together.
 COUNTERS, BLOCK = 1 << 20, 1 << 12
+#: Pairs of one text that are verified together.
+GROUP = 64
 #: 64-bit words of a parity bitmap.
 PARITY_WORDS = 8
 
@@ -129,13 +131,17 @@ def _profile(words: int, percent: int, order, batches: Iterator[pa.RecordBatch])
             ["doc_id", "n", "digest", "parity", "prefix"])
 
 
-def _overlap(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``a, b, text_a, text_b`` to ``a, b, common``: how many shingles both texts have."""
-    for batch in batches:
-        common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(
-            shingle_sets(batch.column(2), words), shingle_sets(batch.column(3), words))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(common, pa.int64())], ["a", "b", "common"])
+def _compare(words: int, percent: int, group: pa.Table) -> pa.Table:
+    """Links ``a, b`` of one text to all others of its group, from their whole sets."""
+    centre, docs = group.column("a")[0].as_py(), group.column("doc").to_pylist()
+    sets = list(shingle_sets(group.column("text").combine_chunks(), words))
+    own = [s for doc, s in zip(docs, sets) if doc == centre]
+    linked = []
+    for doc, other in zip(docs, sets):
+        common = [(len(np.intersect1d(s, other, assume_unique=True)), len(s)) for s in own if doc != centre]
+        if any(100 * n >= percent * (size + len(other) - n) for n, size in common):
+            linked.append(doc)
+    return pa.table({"a": pa.array([centre] * len(linked), pa.int64()), "b": pa.array(linked, pa.int64())})
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
@@ -149,20 +155,19 @@ def _may_link(x: str, y: str, percent: int) -> Column:
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b, na, nb`` whose whole sets reach the threshold."""
-    pairs = pairs.checkpoint()
-    members = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    # An inner join, since Spark would put a semi join before the filter that spares its shuffle.
-    texts = (likely_in(docs.withColumnRenamed("doc_id", "doc"), ["doc"], members)
-             .join(members, "doc"))
-    side = lambda doc: texts.select(F.col("doc").alias(doc), F.col("text").alias(f"text_{doc}"))
-    sizes = pairs.select("a", "b", (F.col("na") + F.col("nb")).alias("total"))
-    common = (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-              .select("a", "b", "text_a", "text_b")
-              .mapInArrow(partial(_overlap, words), "a bigint, b bigint, common bigint"))
-    return (common.join(sizes, ["a", "b"])
-            .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-            .select("a", "b").distinct().checkpoint())
+    """The pairs ``a, b`` whose whole sets reach the threshold.
+
+    The text ``a`` is sent once for up to about ``GROUP`` of its pairs, and ``b`` once for each pair.
+    """
+    shares = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("shares"))
+    dealt = pairs.join(shares, "a").select(
+        "a", "b", F.pmod(F.xxhash64("b"), F.col("shares")).alias("share")).checkpoint()
+    members = (dealt.select(F.col("b").alias("doc"), "a", "share")
+               .union(dealt.select(F.col("a").alias("doc"), "a", "share").distinct()))
+    return (likely_in(docs.withColumnRenamed("doc_id", "doc"), ["doc"], members)
+            .join(members, "doc").groupBy("a", "share")
+            .applyInArrow(lambda group: _compare(words, percent, group), "a bigint, b bigint")
+            .distinct().checkpoint())
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -225,8 +230,7 @@ def _links(docs: DataFrame, known: DataFrame, classes: DataFrame, words: int,
               .select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct())
     pairs = (spokes.join(texts.alias("x"), F.col("a") == F.col("x.doc"))
              .join(texts.alias("y"), F.col("b") == F.col("y.doc"))
-             .where(_may_link("x", "y", percent))
-             .select("a", "b", F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
+             .where(_may_link("x", "y", percent)).select("a", "b").checkpoint())
     first = _verify(pairs, docs, words, percent)
 
     groups = connected_components(first).withColumnRenamed("node", "doc")
@@ -249,6 +253,7 @@ def _links(docs: DataFrame, known: DataFrame, classes: DataFrame, words: int,
                     & (F.col("x.doc") < F.col("y.doc"))
                     & (F.col("x.component") != F.col("y.component"))
                     & _may_link("x", "y", percent) & by_place & meets_here)
-             .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"),
-                     F.col("x.n").alias("na"), F.col("y.n").alias("nb")))
-    return first.union(_verify(later, docs, words, percent))
+             .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")))
+    # No pair is verified twice.
+    checked = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return first.union(_verify(later.join(checked, ["a", "b"], "left_anti"), docs, words, percent))

@@ -9,9 +9,11 @@ words.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,13 +31,21 @@ TEXTS_PER_LANGUAGE = 2000
 MODEL_WORDS, MODEL_GRAMS = 100_000, 200_000
 LONGEST = 5
 #: Unseen words whose scores a worker remembers before it starts anew.
-CACHE_WORDS = 1_000_000
-_WORD = re.compile(r"[^\W\d_]+")
+CACHE_WORDS = 250_000
 _WORD_KIND = 0
 
 
+@cache
+def _word_pattern() -> re.Pattern:
+    """Letters with the marks that belong to them; numerals such as one half are no letters."""
+    kinds = "".join(unicodedata.category(chr(c))[0] for c in range(0x110000))
+    letters, marks = ("".join(f"{re.escape(chr(m.start()))}-{re.escape(chr(m.end() - 1))}"
+                              for m in re.finditer(f"{kind}+", kinds)) for kind in "LM")
+    return re.compile(f"[{letters}][{letters}{marks}]*")
+
+
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    return _word_pattern().findall(text.lower())
 
 
 def _grams(word: str) -> Iterator[tuple[int, str]]:
@@ -134,11 +144,13 @@ class LanguageModel:
         return self.languages[best], float(odds[best] / odds.sum()), known / len(words)
 
 
-def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE,
+        model_words: int = MODEL_WORDS, model_grams: int = MODEL_GRAMS) -> LanguageModel:
     """Learn from ``doc_id, text, lang`` rows; rows with a null text or language are left out.
 
     At most about ``texts_per_language`` texts of each language are read, chosen by a hash of
-    ``doc_id``; the model keeps a bounded number of words and n-grams.
+    ``doc_id``.  The model keeps the ``model_words`` most frequent words and as many n-grams as
+    ``model_grams``; a word that it does not keep is scored by its n-grams.
     """
     ship_package(labelled.sparkSession)
     known = labelled.where("text is not null and lang is not null")
@@ -157,8 +169,8 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
                     .alias(f"n{i}") for i, lang in enumerate(languages)])
              .where("total > 1 or kind = 1"))
     best = F.col("total").desc(), F.col("item")
-    kept = (items.where("kind = 0").orderBy(*best).limit(MODEL_WORDS)
-            .unionAll(items.where("kind > 0").orderBy(*best).limit(MODEL_GRAMS)).toArrow())
+    kept = (items.where("kind = 0").orderBy(*best).limit(model_words)
+            .unionAll(items.where("kind > 0").orderBy(*best).limit(model_grams)).toArrow())
     tables = []
     for kind in range(LONGEST + 1):
         own = kept.filter(pc.equal(kept["kind"], kind))
@@ -191,7 +203,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def language_report(docs: DataFrame) -> DataFrame:
-    """Learn from the labelled documents that are not held out and predict all documents."""
+    """Learn from the labelled documents that are not held out and predict all documents.
+
+    Rows that repeat an id are reported each; an empty table gives an empty result.  Without any
+    labels, every language is ``und``.
+    """
     model = fit(docs.where(~held_out(F.col("doc_id"))))
     found = language(F.col("text"), model, docs.sparkSession)
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),

@@ -75,34 +75,54 @@ def lower_bound(sizes: Counter, capacity: int) -> int:
     return best
 
 
+def dominated(chosen: tuple[int, ...], room: int, sizes: Counter) -> bool:
+    """Whether a piece that is left over could join ``chosen`` or take the place of smaller ones.
+
+    ``room`` is what the chosen pieces leave.  A filling with the larger piece instead is no worse, as
+    the smaller ones are easier to place elsewhere.
+    """
+    taken, smaller = Counter(chosen), sorted(chosen, reverse=True)
+    sums = 1  # bit t: some of the chosen pieces smaller than the one looked at add up to t
+    for size in sorted(s for s, n in sizes.items() if n > taken[s]):
+        while smaller and smaller[-1] < size:
+            sums |= sums << smaller.pop()
+        low = max(0, size - room)
+        if (sums >> low) & ((1 << (size - low + 1)) - 1):
+            return True
+    return False
+
+
 def completions(room: int, sizes: Counter, most: int) -> Iterator[tuple[int, ...] | None]:
     """Undominated fillings of ``room`` that waste at most ``most``, those of large pieces first.
 
     Yields None for every step that leads to no filling, so that the caller can count the effort.
     """
     present = sorted((s for s, n in sizes.items() if n and s <= room), reverse=True)
+    fitting = Counter({s: sizes[s] for s in present})
     stack = [(0, room, ())]
     while stack:
         at, left, chosen = stack.pop()
-        could_take = [i for i, s in enumerate(present)
-                      if s <= left and chosen.count(s) < sizes[s]]
-        stack += [(i, left - present[i], (*chosen, present[i]))
-                  for i in reversed(could_take) if i >= at]
-        yield chosen if not could_take and left <= most else None
-
-
-def _options(left: Counter, largest: int, capacity: int, allowed: int, steps: int):
-    """Fillings around ``largest``, least waste first, and the steps that finding them took."""
-    found, taken = [], 0
-    rest = left - Counter([largest])
-    for taken, chosen in enumerate(completions(capacity - largest, rest, allowed), 1):
-        if chosen is not None:
-            found.append((capacity - largest - sum(chosen), len(chosen), chosen))
-            if found[-1][0] == 0:
-                break
+        following = [i for i in range(at, len(present)) if present[i] <= left
+                     and chosen.count(present[i]) < sizes[present[i]]]
+        stack += [(i, left - present[i], (*chosen, present[i])) for i in reversed(following)]
+        yield (chosen if not following and left <= most and not dominated(chosen, left, fitting)
+               else None)
+
+
+def _options(room: int, sizes: Counter, most: int, steps: int) -> Iterator[tuple[int, ...] | None]:
+    """Fillings of ``room``: those without waste as they are found, then the others by their waste.
+
+    Yields None for every other step; after ``steps`` of them only what was found remains.
+    """
+    others = []
+    for taken, chosen in enumerate(completions(room, sizes, most)):
+        waste = room - sum(chosen) if chosen is not None else None
+        if waste:
+            others.append((waste, len(chosen), chosen))
+        yield chosen if waste == 0 else None
         if taken >= steps:
             break
-    return sorted(found, reverse=True), taken
+    yield from (chosen for _, _, chosen in sorted(others))
 
 
 def complete_bins(sizes: Counter, capacity: int, steps: int = SEARCH_STEPS) -> Packing:
@@ -118,32 +138,34 @@ def complete_bins(sizes: Counter, capacity: int, steps: int = SEARCH_STEPS) -> P
         spare_total = (bins - 1) * capacity - total
         made: Packing = []
         left, waste = +sizes, 0
-        options, taken = _options(left, max(left), capacity, spare_total, steps // 10 + 1)
-        steps -= taken
-        trail = [(left, waste, options)]
-        while trail and steps > 0:
+
+        def around_largest():
+            return _options(capacity - max(left), left - Counter([max(left)]), spare_total - waste,
+                            steps // 10 + 1)
+
+        trail = [(left, waste, around_largest())]
+        while trail and left and steps > 0:
             left, waste, options = trail[-1]
             del made[len(trail) - 1:]
-            if not options:
+            steps -= 1
+            chosen = next(options, "none")
+            if chosen == "none":
                 trail.pop()
+            if chosen is None or chosen == "none":
                 continue
-            spare, _, chosen = options.pop()
-            need = Counter((max(left), *chosen))
+            filling = (max(left), *chosen)
+            need, spare = Counter(filling), capacity - sum(filling)
             times = min(left[s] // n for s, n in need.items())
             if spare:
                 times = min(times, (spare_total - waste) // spare)
             if times < 1:
                 continue
-            made.append(((max(left), *chosen), times))
+            made.append((filling, times))
             left = left - Counter({s: n * times for s, n in need.items()})
             waste += spare * times
-            if not left:
-                break
-            options, taken = _options(left, max(left), capacity, spare_total - waste,
-                                      steps // 10 + 1)
-            steps -= taken
-            trail.append((left, waste, options))
-        if not trail or left:
+            if left:
+                trail.append((left, waste, around_largest()))
+        if left or not trail:
             break
         incumbent, bins = made, sum(n for _, n in made)
     return incumbent
@@ -174,9 +196,10 @@ def place_pieces(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """Arrow function: packs all pieces of a task and adds ``sequence_id`` and ``offset``."""
     from pyspark import TaskContext
 
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    held = [b for b in batches if b.num_rows]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     lengths = table.column("length").to_numpy()
     order = np.argsort(lengths, kind="stable")
     sizes, starts, counts = np.unique(lengths[order], return_index=True, return_counts=True)
@@ -204,7 +227,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024,
 
     Columns: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.  A null text counts
     as empty and gives a piece with the end id alone.  Documents longer than a sequence are cut;
-    only their first piece may be shorter.  Repeated rows are packed each on their own.
+    only their first piece may be shorter.  Repeated rows are packed each on their own, and an empty
+    table gives an empty result.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)

@@ -20,15 +20,32 @@ def _slot(key: list[str | Column]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(BLOCKS * _BITS))
 
 
-def likely_in(rows: DataFrame, key: list[str], keys: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``key`` columns are not in ``keys``."""
+def with_hits(rows: DataFrame, key: list[str], keys: DataFrame) -> DataFrame:
+    """``rows`` with ``_hit``: false if the ``key`` columns are surely not in ``keys``."""
     bitmap = (keys.select(_slot(key).alias("slot"))
               .groupBy(F.floor(F.col("slot") / _BITS).alias("_block"))
               .agg(F.bitmap_construct_agg(F.col("slot") % _BITS).alias("_bits")))
     slotted = rows.withColumn("_slot", _slot(key)).withColumn(
-        "_block", F.floor(F.col("_slot") / _BITS)).join(F.broadcast(bitmap), "_block")
-    bit = F.col("_slot") % _BITS
-    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    return (slotted.withColumn("_byte", byte.cast("int"))
-            .where("shiftright(_byte, cast(_slot % 8 as int)) & 1 = 1")
-            .select(*rows.columns))
+        "_block", F.floor(F.col("_slot") / _BITS)).join(F.broadcast(bitmap), "_block", "left")
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_slot") % _BITS / 8).cast("int") + 1, F.lit(1))),
+                  16, 10).cast("int")
+    return (slotted.withColumn("_byte", byte)
+            .withColumn("_hit", F.expr("coalesce(shiftright(_byte, cast(_slot % 8 as int)) & 1 = 1, false)"))
+            .select(*rows.columns, "_hit"))
+
+
+def likely_in(rows: DataFrame, key: list[str], keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` columns are not in ``keys``."""
+    return with_hits(rows, key, keys).where("_hit").drop("_hit")
+
+
+def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not in the only column of ``dropped``.
+
+    Most rows that stay are known by the bitmap and stay where they are; only the others are joined.
+    """
+    keys = dropped.toDF(key)
+    marked = with_hits(rows, [key], keys)
+    doubtful = marked.where("_hit").drop("_hit")
+    return marked.where("not _hit").drop("_hit").unionAll(
+        doubtful.join(keys.toDF("_dropped"), F.col(key) == F.col("_dropped"), "left_anti"))

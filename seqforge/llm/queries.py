@@ -61,7 +61,7 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that an earlier place already has."""
-    return line_dedup.drop_repeated_chunks(read_table(spark, root, "documents"))
+    return line_dedup.drop_repeated_passages(read_table(spark, root, "documents"))
 
 
 def scan_licences(spark: SparkSession, root: str) -> DataFrame:

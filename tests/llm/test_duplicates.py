@@ -4,11 +4,12 @@ import random
 
 import pytest
 
+from seqforge.llm import jaccard_join
 from seqforge.llm.components import connected_components
 from seqforge.llm.decontamination import drop_leaks, find_leaks
 from seqforge.llm.exact_dedup import drop_exact_duplicates, duplicate_report
 from seqforge.llm.jaccard_join import similar_documents
-from seqforge.llm.line_dedup import drop_repeated_chunks
+from seqforge.llm.line_dedup import drop_repeated_passages
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -71,7 +72,7 @@ def test_similar_documents(docs, size, percent):
 def test_no_documents(docs):
     empty = docs(["x"]).limit(0)
     assert similar_documents(empty).count() == duplicate_report(empty).count() == 0
-    assert drop_repeated_chunks(empty).count() == 0
+    assert drop_repeated_passages(empty).count() == 0
 
 
 def test_leaks(spark, docs):
@@ -94,22 +95,70 @@ def test_repeated_passages(docs):
     own = [[f"own {d} {i}" for i in range(6)] for d in range(3)]
     texts = ["\n".join([*own[0], *passage, "end"]), "\n".join([*own[1][:3], *passage, *own[1][3:]]),
              "\n".join(own[2]), None, ""]
-    got = {r.doc_id: r for r in drop_repeated_chunks(docs(texts)).collect()}
+    got = {r.doc_id: r for r in drop_repeated_passages(docs(texts)).collect()}
     assert [got[i].text for i in (1, 3, 4, 5)] == [texts[0], texts[2], None, ""]
     left = got[2].text.split("\n")
     assert set(own[1]) <= set(left) and got[2].removed_lines >= 20
     assert len(left) + got[2].removed_lines == 36
 
 
-def test_short_passages_in_other_surroundings(docs):
-    pair, long_line = ["first of two", "second of two"], " ".join(words(7, 60))
-    texts = ["\n".join([*pair, "", "tail", long_line, "short"])]
-    texts += ["\n".join([f"before {d}", *pair, f"after {d}", long_line, f"x {d}", "short"])
-              for d in range(20)]
-    texts += ["same\nsame\nsame", "same\nsame\nsame\nsame\nend", "head\n\na", "head\n\nb"]
-    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_chunks(docs(texts)).collect()}
-    assert got[1] == (texts[0], 0)
-    assert [got[d + 2] for d in range(20)] == [
-        (f"before {d}\nafter {d}\nx {d}\nshort", 3) for d in range(20)]
-    assert [got[i] for i in (22, 23, 24, 25)] == [
-        ("same\nsame\nsame", 0), ("end", 4), (texts[-2], 0), (texts[-1], 0)]
+def brute_force_runs(texts):
+    """Lines by text and place that lie in a run of lines with more than 50 words which an earlier text
+    has too."""
+    lines = [(t or "").split("\n") for t in texts]
+    found = set()
+    for d, own in enumerate(lines):
+        for other in lines[:d]:
+            for i in range(len(own)):
+                for j in range(len(other)):
+                    if own[i] != other[j] or (i and j and own[i - 1] == other[j - 1]):
+                        continue
+                    n = 0
+                    while i + n < len(own) and j + n < len(other) and own[i + n] == other[j + n]:
+                        n += 1
+                    if sum(len(line.split()) for line in own[i:i + n]) > 50:
+                        found |= {(d, k) for k in range(i, i + n)}
+    return found
+
+
+def test_repeated_passages_equal_brute_force(docs):
+    """Passages of all lengths in other surroundings: nearly all their lines go, and no others."""
+    rng = random.Random(4)
+    passages = [[" ".join(words(1000 * i + j, rng.choice([3, 20, 27, 60]))) for j in range(rng.choice([1, 2, 3, 6, 20]))]
+                for i in range(60)]
+    texts = []
+    for d in range(150):
+        own = [[" ".join(words(10 ** 6 + 100 * d + i, rng.randrange(2, 30)))] for i in range(4)]
+        parts = own + rng.sample(passages, 2)
+        rng.shuffle(parts)
+        texts.append("\n".join(line for part in parts for line in part))
+    want = brute_force_runs(texts)
+    got = {r.doc_id - 1: r for r in drop_repeated_passages(docs(texts)).collect()}
+    kept = {d: r.text.split("\n") for d, r in got.items()}
+    gone = {(d, i) for d, t in enumerate(texts) for i, line in enumerate(t.split("\n")) if line not in kept[d]}
+    assert gone <= want and len(gone) >= 0.95 * len(want) > 500
+    assert sum(r.removed_lines for r in got.values()) == len(gone)
+
+
+def test_source_code_stays_whole(docs):
+    """Made-up functions that share only short lines lose none of them."""
+    texts = [f"int f{i}(int a) {{\n  for (;;) {{\n    g{i}(a);\n  }}\n}}\n\n\treturn 0;\n}}" for i in range(30)]
+    rows = drop_repeated_passages(docs(texts).withColumnRenamed("n", "removed_lines")).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts, 1))
+    assert {(r.removed_lines, r.removed_lines_) for r in rows} == {(0, 0)}
+
+
+def test_dropping_repeated_rows(docs):
+    """Rows that repeat id and text leave one; the same id with another text is another document."""
+    rows = docs(["same", "same", "Same", "other", "x", None, "same"], [1, 1, 1, 1, 5, 5, None])
+    left = sorted((r.doc_id or 0, (r.text or "").lower()) for r in drop_exact_duplicates(rows).collect())
+    assert left == [(0, "same"), (1, "other"), (1, "same"), (5, ""), (5, "x")]
+
+
+def test_pairs_are_verified_once(docs, monkeypatch):
+    seen = []
+    verify = jaccard_join._verify
+    monkeypatch.setattr(jaccard_join, "_verify", lambda pairs, *args: (
+        seen.extend(tuple(sorted((r.a, r.b))) for r in pairs.collect()), verify(pairs, *args))[1])
+    similar_documents(docs(near_copies()), 4, 85).count()
+    assert len(seen) == len(set(seen)) > 10

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -154,3 +155,63 @@ def test_texts_that_languages_share_stay(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, table, "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(32))
+
+
+def fewest(sizes, capacity):
+    """The least number of bins, by trying every bin for every piece."""
+    best = len(sizes)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(sizes):
+            best = len(rooms)
+            return
+        for j in {r: j for j, r in enumerate(rooms) if r >= sizes[i]}.values():
+            place(i + 1, [*rooms[:j], rooms[j] - sizes[i], *rooms[j + 1:]])
+        place(i + 1, [*rooms, capacity - sizes[i]])
+
+    place(0, [])
+    return best
+
+
+def test_search_finds_the_fewest_bins():
+    rng = np.random.default_rng(8)
+    better = 0
+    for _ in range(150):
+        sizes = sorted(rng.integers(15, 60, rng.integers(1, 13)).tolist(), reverse=True)
+        found = packing.complete_bins(Counter(sizes), 100)
+        assert Counter(s for f, n in found for s in f * n) == Counter(sizes)
+        assert all(sum(f) <= 100 for f, _ in found)
+        assert sum(n for _, n in found) == fewest(sizes, 100)
+        better += sum(n for _, n in packing.best_fit(Counter(sizes), 100)) > fewest(sizes, 100)
+    assert better > 0
+
+
+def test_only_undominated_fillings():
+    found = {f for f in packing.completions(10, Counter([6, 5, 4]), 10) if f is not None}
+    assert found == {(6, 4)}
+
+
+def test_letters_and_marks():
+    model = language_id.LanguageModel(["xx"], [(pa.array([], pa.string()), np.zeros((0, 1), np.float32))] * 6)
+    assert [model.predict(t)[0] for t in ("½ ² 12 _", None, "ab", "é")] == ["und", "und", "xx", "xx"]
+    assert language_id._words("हिन्दी ab1c") == ["हिन्दी", "ab", "c"]
+
+
+def test_pipeline_stages(spark, docs, tmp_path):
+    """Every stage works without labels, on repeated rows and on an empty table."""
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = docs([text, text, text.replace(" word39", ""), "one two three four five six", None, "½"])
+    (spark.createDataFrame([(1, "two three four five six")], "item_id bigint, text string")
+     .write.parquet(str(tmp_path / "benchmark.parquet")))
+    for table, left in ((rows, {2, 3, 4, 5, 6}), (rows.limit(0), set())):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            table = stage(spark, table, str(tmp_path))
+            assert table.columns == rows.columns
+            if name == "exact duplicates":
+                assert {r.doc_id for r in table.collect()} == left
+        assert {r.doc_id for r in table.collect()} == left - {3, 4}
+        packed = corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path))
+        assert {r.doc_id for r in packed.collect()} == left - {3, 4}
