@@ -36,7 +36,7 @@ COUNTERS, BLOCK = 1 << 20, 1 << 12
 #: Pairs of one text that are verified together.
 GROUP = 64
 #: 64-bit words of a parity bitmap.
-PARITY_WORDS = 8
+PARITY_WORDS = 32
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
