@@ -30,8 +30,8 @@ TEXTS_PER_LANGUAGE = 2000
 #: Words and n-grams that a model keeps, the most frequent ones.
 MODEL_WORDS, MODEL_GRAMS = 100_000, 200_000
 LONGEST = 5
-#: Strings between white space whose scores a task remembers before it starts anew.
-CACHE_STRINGS = 250_000
+#: Words whose scores a task remembers before it starts anew.
+CACHE_WORDS = 250_000
 _WORD_KIND = 0
 
 
@@ -44,8 +44,15 @@ def _word_pattern() -> re.Pattern:
     return re.compile(f"[{letters}][{letters}{marks}]*")
 
 
+#: Finds the same words in texts without numerals like one half and without marks, but faster.
+_PLAIN_WORD = re.compile(r"[^\W\d_]+")
+_NOT_PLAIN = re.compile("[²³¹¼½¾\u0300-\U0010ffff]")
+
+
 def _words(text: str) -> list[str]:
-    return _word_pattern().findall(text.lower())
+    text = text.lower()
+    plain = text.isascii() or not _NOT_PLAIN.search(text)
+    return (_PLAIN_WORD if plain else _word_pattern()).findall(text)
 
 
 def _grams(word: str) -> Iterator[tuple[int, str]]:
@@ -60,13 +67,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words: dict[str, Counter] = {}
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            words.setdefault(lang, Counter()).update(text.lower().split())
+            words.setdefault(lang, Counter()).update(_words(text))
         rows = []
-        for lang, strings in words.items():
-            own, grams = Counter(), Counter()
-            for string, n in strings.items():
-                for word in _words(string):
-                    own[word] += n
+        for lang, own in words.items():
+            grams: Counter = Counter()
             for word, n in own.items():
                 for key in _grams(word):
                     grams[key] += n
@@ -116,27 +120,22 @@ class LanguageModel:
             at += n
         return np.append(total, np.float32(seen))
 
-    def _rows_of(self, strings: list[str]) -> list[int]:
-        """Where the scores of ``strings`` stand in ``_scores``; new ones are scored first.
-
-        A row adds up a string's words: their scores, how many of them are known, and their number."""
+    def _rows_of(self, words: list[str]) -> list[int]:
+        """Where the scores of ``words`` stand in ``_scores``; new words are scored first."""
         rows = self._rows
         try:
-            return [rows[s] for s in strings]
+            return [rows[w] for w in words]
         except KeyError:
-            if len(rows) > CACHE_STRINGS or self._scores is None:
+            if len(rows) > CACHE_WORDS or self._scores is None:
                 rows.clear()
-                self._scores = np.empty((1 << 16, len(self.languages) + 2), np.float32)
-            new = [s for s in dict.fromkeys(strings) if s not in rows]
+                self._scores = np.empty((1 << 16, len(self.languages) + 1), np.float32)
+            new = [w for w in dict.fromkeys(words) if w not in rows]
             while len(rows) + len(new) > len(self._scores):
                 self._scores = np.concatenate([self._scores, np.empty_like(self._scores)])
-            for string in new:
-                words = _words(string)
-                self._scores[len(rows)] = np.append(
-                    sum(map(self._score_word, words), np.zeros(len(self.languages) + 1, np.float32)),
-                    len(words))
-                rows[string] = len(rows)
-            return [rows[s] for s in strings]
+            for word in new:
+                self._scores[len(rows)] = self._score_word(word)
+                rows[word] = len(rows)
+            return [rows[w] for w in words]
 
     def forget(self) -> None:
         """Release what was built for predictions; the next one builds it again."""
@@ -144,21 +143,16 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """The language of a text, a score from 0 to 1 and the share of words that are known in part."""
-        strings = (text or "").lower().split()
-        if not strings or not self.languages:
-            return UNDETERMINED, 0.0, 0.0
-        *total, known, words = self._scores_of(strings)
-        if not words:
+        words = _words(text or "")
+        if not words or not self.languages:
             return UNDETERMINED, 0.0, 0.0
+        rows = self._rows_of(words)
+        *total, known = self._scores[rows].sum(axis=0, dtype=np.float64)
         total = np.array(total)
         # Neighbouring words are no independent evidence, so their number counts by its root.
-        odds = np.exp((total - total.max()) / np.sqrt(words))
+        odds = np.exp((total - total.max()) / np.sqrt(len(words)))
         best = int(np.argmax(total))
-        return self.languages[best], float(odds[best] / odds.sum()), known / words
-
-    def _scores_of(self, strings: list[str]) -> np.ndarray:
-        rows = self._rows_of(strings)
-        return self._scores[rows].sum(axis=0, dtype=np.float64)
+        return self.languages[best], float(odds[best] / odds.sum()), known / len(words)
 
 
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE,
@@ -213,6 +207,7 @@ def language(text: Column, model: LanguageModel, spark) -> Column:
                                columns=["lang_pred", "score", "known"])
         # An idle worker would keep the memory from later stages.
         shared.value.forget()
+        pa.default_memory_pool().release_unused()
 
     return predict(text)
 
