@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from seqforge.operators import catalog as cat
 from seqforge.operators import metrics as met
 from seqforge.operators import vocabulary as vocab_ops
+from seqforge.operators.histories import positioned_interactions
+from seqforge.operators.interactions import select_interactions
 from seqforge.operators.ranking import top_k_indices, with_log_softmax
 from seqforge.plans.records import count_lines_vocabulary
 from seqforge.session import read_table, results_dir
@@ -108,6 +110,11 @@ def catalog_top_k(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_top_k(states, vectors, 10).select("state_id", "top_items")
 
 
+def similar_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most similar items of every catalog item, for "more like this" lists."""
+    return cat.similar_items(read_table(spark, root, "item_vectors"), 10)
+
+
 def next_item_catalog_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Weighted Recall@10 and MAP@10 of the true next item over the full catalog."""
     states, vectors = _states(spark, root)
@@ -126,6 +133,38 @@ def export_catalog_predictions(spark: SparkSession, root: str) -> DataFrame:
     return write_predictions_csv(table, f"{results_dir(spark)}/export_catalog_predictions/csv")
 
 
+def popularity_baseline(interactions: DataFrame, k: int = 10, min_count: int = 5) -> DataFrame:
+    """Recall and mean reciprocal rank of recommending the same ``k`` most popular items to everyone.
+
+    ``interactions`` has ``user_id, item_id, ts``.  The last item of each history is the test target, the
+    one before it the validation target, and the others decide what is popular.  Users with fewer than
+    ``min_count`` interactions are left out; without any user left, all figures are 0.
+    """
+    placed = positioned_interactions(interactions, with_length=True).where(F.col("n") >= min_count)
+    popular = (placed.where("pos < n - 2").groupBy("item_id").agg(F.count(F.lit(1)).alias("_views"))
+               .orderBy(F.desc("_views"), "item_id").limit(k))
+    ranks = popular.select("item_id", F.row_number().over(
+        Window.orderBy(F.desc("_views"), "item_id")).alias("rank"))
+    hits = (placed.where("pos >= n - 2")
+            .select("item_id", F.when(F.expr("pos = n - 1"), "test").otherwise("val").alias("split"))
+            .join(F.broadcast(ranks), "item_id", "left").groupBy("split")
+            .agg(F.count(F.lit(1)).alias("users"), F.count("rank").alias("_found"),
+                 F.sum(1 / F.col("rank")).alias("_gain")))
+    splits = interactions.sparkSession.createDataFrame([("val",), ("test",)], "split string")
+
+    def share(total):
+        return F.coalesce(F.col(total) / F.col("users"), F.lit(0.0))
+
+    return splits.join(hits, "split", "left").select(
+        "split", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
+        share("_found").alias(f"recall_at_{k}"), share("_gain").alias(f"masked_map_at_{k}"))
+
+
+def evaluate_popularity_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Recall@10 and MAP@10 of the ten most popular items: the bar that a fitted model must clear."""
+    return popularity_baseline(select_interactions(read_table(spark, root, "ratings")))
+
+
 def latest_metrics(history: DataFrame) -> DataFrame:
     """Per run, epoch and metric, the value logged last (restarts win, copies collapse)."""
     return (history.groupBy("run_id", "epoch", "metric")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqforge.session import fresh_output_path, read_table, results_dir
 from seqforge.sources import record_files
 from seqforge.sources.datasets import list_children, read_split_folder, write_split_folders
-from seqforge.sources.ratings_csv import ingest_rating_lines
+from seqforge.sources.ratings_csv import ingest_rating_lines, read_rating_files
 
 CLOZE_RECORD_SCHEMA = ("input_ids array<bigint>, input_mask array<bigint>, "
                        "masked_lm_positions array<bigint>, masked_lm_ids array<bigint>, "
@@ -36,6 +36,17 @@ def ingest_ratings_csv(spark: SparkSession, root: str) -> DataFrame:
                           f"{results_dir(spark)}/ingest_ratings_csv")
 
 
+def ingest_ratings_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Read a folder of ratings CSV files and write ``out/ratings`` and ``out/quarantine``, both with
+    file and line number.  Returns every line but headers; parsed values are null on invalid ones."""
+    lines = read_rating_files(spark, folder)
+    key = ["file", "line_no"]
+    lines.where("not valid").select(*key, "line").write.mode("overwrite").parquet(f"{out}/quarantine")
+    (lines.where("valid").select(*key, "user_id", "item_id", "rating", "ts")
+     .write.mode("overwrite").parquet(f"{out}/ratings"))
+    return lines.select(*key, "valid", "user_id", "item_id", "rating", "ts")
+
+
 def read_record_splits(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every present split folder of a record-file dataset, with ``split`` from the folder."""
     present = set(list_children(spark, path))

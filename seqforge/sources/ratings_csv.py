@@ -18,9 +18,11 @@ from __future__ import annotations
 import sys
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqforge.sources.numbered_lines import read_numbered_lines
+
 HEADER = "userId,movieId,rating,timestamp"
 
 # Python's str.strip() white space that Java's \s and \p{Z} do not cover.
@@ -102,3 +104,17 @@ def ingest_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ratings = parsed.where("valid").select("line_id", "user_id", "item_id", "rating", "ts")
     quarantine = parsed.where(~F.col("valid")).select("line_id", "file", "line_no", "line")
     return ratings, quarantine
+
+
+def read_rating_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line but headers of the ratings CSV files in ``folder``.
+
+    Returns ``file, line_no, line, valid, user_id, item_id, rating, ts``.  ``line`` is kept for invalid
+    lines only.  See ``read_numbered_lines`` for file names and line numbers.
+    """
+    def parse(lines: DataFrame) -> DataFrame:
+        # A header is known by its place, so its text is still needed.
+        return parse_rating_lines(lines).withColumn("line", F.when(~F.col("valid"), F.col("line")))
+
+    numbered = read_numbered_lines(spark, folder, parse)
+    return numbered.where(~F.coalesce(is_header(), F.lit(False)))

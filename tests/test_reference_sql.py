@@ -49,6 +49,8 @@ JOBS = {
     "evaluate_and_export": evaluation.evaluate_and_export,
     "score_catalog": evaluation.score_catalog,
     "catalog_top_k": evaluation.catalog_top_k,
+    "similar_items": evaluation.similar_items,
+    "evaluate_popularity_baseline": evaluation.evaluate_popularity_baseline,
     "next_item_catalog_metrics": evaluation.next_item_catalog_metrics,
     "export_catalog_predictions": evaluation.export_catalog_predictions,
     "write_history": evaluation.write_history,
