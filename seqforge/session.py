@@ -99,5 +99,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream of its files, those that arrive later included.
+
+    The table may be one file or a folder; only as a pattern does Spark's file stream take both.
+    """
+    return (spark.readStream.schema(read_table(spark, root, name).schema)
+            .parquet(f"{root.rstrip('/')}/{name}.{{parquet}}"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

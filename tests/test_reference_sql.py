@@ -9,7 +9,7 @@ import os
 import pytest
 from oracle import assert_same
 
-from seqforge.plans import evaluation, preprocess, records, storage
+from seqforge.plans import evaluation, live, preprocess, records, storage
 from seqforge.plans.sql import available, reference_sql
 
 JOBS = {
@@ -63,6 +63,8 @@ JOBS = {
     "prepare_next_item_dataset": preprocess.prepare_next_item_dataset,
     "load_prepared_next_item_dataset": preprocess.load_prepared_next_item_dataset,
     "purchase_histories": preprocess.purchase_histories,
+    "live_user_contexts": live.live_user_contexts,
+    "refresh_dataset_version": live.refresh_dataset_version,
 }
 
 
