@@ -49,14 +49,9 @@ def ingest_ratings_folder(spark: SparkSession, folder: str, out: str) -> DataFra
 
 def read_record_splits(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every present split folder of a record-file dataset, with ``split`` from the folder."""
-    present = set(list_children(spark, path))
-    frames = [record_files.read_split(spark, path, s, schema) for s in SPLITS if s in present]
-    if not frames:
+    if not set(SPLITS) & set(list_children(spark, path)):
         return spark.createDataFrame([], f"split string, {schema}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return record_files.read_records(spark, path, f"split string, {schema}", SPLITS)
 
 
 def write_record_dataset(samples: DataFrame, path: str, features: list[str]) -> None:

@@ -15,6 +15,10 @@ arrays at once, and CRC32C runs over many records in parallel, one byte column a
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+from typing import BinaryIO
+
 import numpy as np
 
 INT64, FLOAT, BYTES = "int64", "float", "bytes"
@@ -272,26 +276,40 @@ def frame_records(payloads: list[bytes]) -> bytes:
     return b"".join(parts)
 
 
+def record_blocks(stream: BinaryIO, verify: bool = True, size: int = 1 << 23) -> Iterator[list[bytes]]:
+    """Payloads of framed records, read from ``stream`` about ``size`` bytes at a time.
+
+    A truncated file or a bad checksum raises ``ValueError``.
+    """
+    more = True
+    while more:
+        payloads, len_bytes, len_crcs, data_crcs, held = [], [], [], [], 0
+        while held < size and (more := bool(head := stream.read(12))):
+            if len(head) < 12:
+                raise ValueError("truncated record header")
+            length = int.from_bytes(head[:8], "little")
+            # A damaged length must not ask for memory, so it is read in bounded parts.
+            parts, left = [], length + 4
+            while left and (part := stream.read(min(left, size))):
+                parts.append(part)
+                left -= len(part)
+            if left:
+                raise ValueError("truncated record")
+            body = b"".join(parts)
+            len_bytes.append(head[:8])
+            len_crcs.append(int.from_bytes(head[8:], "little"))
+            payloads.append(body[:-4])
+            data_crcs.append(int.from_bytes(body[-4:], "little"))
+            held += 16 + length
+        if verify and payloads:
+            if not np.array_equal(masked_crc(crc32c_many(len_bytes)), np.array(len_crcs, np.uint32)):
+                raise ValueError("record length checksum mismatch")
+            if not np.array_equal(masked_crc(crc32c_many(payloads)), np.array(data_crcs, np.uint32)):
+                raise ValueError("record payload checksum mismatch")
+        if payloads:
+            yield payloads
+
+
 def split_records(data: bytes, verify: bool = True) -> list[bytes]:
-    """Payloads of framed records; a truncated file or a bad checksum raises ``ValueError``."""
-    payloads, len_bytes, len_crcs, data_crcs = [], [], [], []
-    pos, size = 0, len(data)
-    while pos < size:
-        if pos + 12 > size:
-            raise ValueError("truncated record header")
-        head = data[pos:pos + 8]
-        length = int(np.frombuffer(head, dtype="<u8")[0])
-        if pos + 12 + length + 4 > size:
-            raise ValueError("truncated record")
-        len_bytes.append(head)
-        len_crcs.append(int(np.frombuffer(data[pos + 8:pos + 12], dtype="<u4")[0]))
-        payloads.append(data[pos + 12:pos + 12 + length])
-        data_crcs.append(int(np.frombuffer(data[pos + 12 + length:pos + 16 + length],
-                                           dtype="<u4")[0]))
-        pos += 16 + length
-    if verify and payloads:
-        if not np.array_equal(masked_crc(crc32c_many(len_bytes)), np.array(len_crcs, np.uint32)):
-            raise ValueError("record length checksum mismatch")
-        if not np.array_equal(masked_crc(crc32c_many(payloads)), np.array(data_crcs, np.uint32)):
-            raise ValueError("record payload checksum mismatch")
-    return payloads
+    """Payloads of all framed records in ``data`` (see ``record_blocks``)."""
+    return [payload for block in record_blocks(io.BytesIO(data), verify) for payload in block]

@@ -9,9 +9,11 @@ on commit, files of the same job left by failed or duplicate task attempts are r
 so a lost executor never leaves a partial or doubled file behind.
 
 Reading: ``spark.read.format("seqforge_records").schema(s).load(p)`` with one input
-partition per ``*.gz`` file, so files are read in parallel.  Besides the features named
-in the schema, a ``file`` column gives the file name and ``record`` the 0-based record
-number within the file.  A missing feature, a wrong kind, a truncated file or a bad
+partition per ``*.gz`` file, so files are read in parallel, each a few MB at a time.  Besides the
+features named in the schema, a ``file`` column gives the file name, ``record`` the 0-based record
+number within the file and ``split`` the folder that holds the file.  The option ``splits`` (names
+with commas between them) leaves the files of other folders unopened.  It is an option because Spark
+keeps one read plan per loaded DataFrame: pushed down, a filter would also hold for later queries.  A missing feature, a wrong kind, a truncated file or a bad
 checksum fails the read.
 
 Folders are paths or URIs; writing, listing and reading go through the same file system, which
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,30 +158,43 @@ class _Reader(DataSourceReader):
         self.path = options["path"].rstrip("/")
         self.schema = schema
         self.verify = options.get("verifyChecksums", "true").lower() == "true"
+        self.splits = set(filter(None, options.get("splits", "").split(",")))
 
     def partitions(self):
         filesystem, path = open_folder(self.path)
-        return [InputPartition(f.path) for f in list_files(filesystem, path, ".gz")]
+        return [InputPartition(f.path) for f in list_files(filesystem, path, ".gz")
+                if not self.splits or _folder(f.path) in self.splits]
 
     def read(self, partition):
         path = partition.value
         name = path.rpartition("/")[2]
         filesystem, _ = open_folder(self.path)
+        start = 0
         with filesystem.open_input_file(path) as f, gzip.GzipFile(fileobj=f) as plain:
-            data = plain.read()
-        payloads = codec.split_records(data, self.verify)
-        for start in range(0, len(payloads), _READ_BATCH):
-            chunk = payloads[start:start + _READ_BATCH]
-            decoded = [codec.decode_example(p) for p in chunk]
-            arrays = []
-            for field in self.schema.fields:
-                if field.name == "file" and (not decoded or "file" not in decoded[0]):
-                    arrays.append(pa.array([name] * len(chunk), pa.string()))
-                elif field.name == "record" and (not decoded or "record" not in decoded[0]):
-                    arrays.append(pa.array(np.arange(start, start + len(chunk)), pa.int64()))
-                else:
-                    arrays.append(_column(field, decoded, path, start))
-            yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in self.schema.fields])
+            for block in codec.record_blocks(plain, self.verify):
+                for at in range(0, len(block), _READ_BATCH):
+                    chunk = block[at:at + _READ_BATCH]
+                    yield self._batch([codec.decode_example(p) for p in chunk], path, name, start)
+                    start += len(chunk)
+
+    def _batch(self, decoded, path: str, name: str, start: int) -> pa.RecordBatch:
+        """Decoded examples, of which the first is record ``start`` of its file, as an Arrow batch."""
+        arrays = []
+        for field in self.schema.fields:
+            if field.name == "split":
+                arrays.append(pa.array([_folder(path)] * len(decoded), pa.string()))
+            elif field.name == "file" and "file" not in decoded[0]:
+                arrays.append(pa.array([name] * len(decoded), pa.string()))
+            elif field.name == "record" and "record" not in decoded[0]:
+                arrays.append(pa.array(np.arange(start, start + len(decoded)), pa.int64()))
+            else:
+                arrays.append(_column(field, decoded, path, start))
+        return pa.RecordBatch.from_arrays(arrays, names=[f.name for f in self.schema.fields])
+
+
+def _folder(path: str) -> str:
+    """Name of the folder that holds a file."""
+    return path.rpartition("/")[0].rpartition("/")[2]
 
 
 _READ_BATCH = 4096
@@ -256,14 +272,12 @@ def write_records(df, path: str, split_column: str | None = "split") -> None:
     w.save()
 
 
-def read_records(spark, path: str, schema: str | StructType):
-    """Read every record file under ``path`` with the given feature schema."""
+def read_records(spark, path: str, schema: str | StructType, splits: Sequence[str] = ()):
+    """Read the record files under ``path``, or only those of ``splits``, with the given feature schema."""
     register(spark)
-    return spark.read.format(FORMAT).schema(schema).load(path)
+    return spark.read.format(FORMAT).schema(schema).option("splits", ",".join(splits)).load(path)
 
 
-def read_split(spark, path: str, split: str, schema: str | StructType):
-    """Records of one split folder with their ``split`` name as a column."""
-    from pyspark.sql import functions as F
-    return read_records(spark, f"{path.rstrip('/')}/{split}", schema).withColumn(
-        "split", F.lit(split))
+def read_split(spark, path: str, split: str, schema: str):
+    """Records of one split with its name as a column; the files of other splits stay unopened."""
+    return read_records(spark, path, f"{schema}, split string", [split])

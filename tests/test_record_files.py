@@ -1,6 +1,7 @@
 """Record files: checksum vector, message round trips and damaged files."""
 
 import gzip
+import io
 import os
 import tempfile
 
@@ -42,6 +43,29 @@ def test_damaged_frames_fail():
         codec.split_records(bytes(broken))
 
 
+def test_blocks_hold_few_bytes_and_all_records():
+    records = [bytes([i]) * (i % 7 * 10) for i in range(200)]
+    blocks = list(codec.record_blocks(io.BytesIO(codec.frame_records(records)), size=100))
+    assert [r for block in blocks for r in block] == records
+    assert max(sum(16 + len(r) for r in block) for block in blocks) < 100 + 16 + 60
+
+
+def test_only_files_of_wanted_splits_are_opened(spark, tmp_path):
+    df = spark.createDataFrame([("train", [1]), ("val", [2]), ("test", [3])],
+                               "split string, label array<bigint>")
+    path, schema = str(tmp_path / "records"), "split string, label array<bigint>"
+    record_files.write_records(df, path)
+    back = record_files.read_records(spark, path, schema)
+    assert [r.label[0] for r in back.where("split = 'val'").collect()] == [2]
+    assert back.count() == 3
+    # Made up for the test: a damaged file that any read of the train split stumbles over.
+    (tmp_path / "records/train/part-damaged.gz").write_bytes(b"no gzip")
+    some = record_files.read_records(spark, path, schema, ["val", "test"])
+    assert sorted((r.split, r.label[0]) for r in some.collect()) == [("test", 3), ("val", 2)]
+    with pytest.raises(Exception, match="gzip"):
+        record_files.read_records(spark, path, schema).collect()
+
+
 def test_spark_round_trip_per_split(spark):
     rows = [("train", [1, 2, 0], [1, 1, 0], [7]), ("val", [3, 0, 0], [1, 0, 0], [8]),
             ("train", [], [], [9]), ("test", [5, 5, 5], [1, 1, 1], [10])]
