@@ -1,7 +1,7 @@
 """Web archives (WARC 1.1) as a Spark data source, and an archive writer without repeated payloads.
 
-Reading: ``read_archives(spark, folder)``.  Files are the input partitions.  A reader parses a
-record's headers first.  Predicates on ``record_type``, ``record_id``, ``target_uri``,
+Reading: ``read_archives(spark, folder, record_type="response")``.  Files are the input partitions.  A
+reader parses a record's headers first.  Predicates given there on ``record_type``, ``record_id``, ``target_uri``,
 ``payload_digest`` and ``refers_to`` are pushed down and tested on the headers, and the content of a
 record that fails them is not decoded: compressed records written here carry their length in the
 gzip header (the skip-length field of the format), so the reader jumps over them; those of other
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import struct
 import urllib.parse
 import uuid
@@ -199,17 +200,22 @@ class _Source:
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, location: str, with_payload: bool):
-        self.location, self.with_payload = location, with_payload
+    def __init__(self, location: str, with_payload: bool, lasting: dict[str, list[str]]):
+        self.location, self.with_payload, self.lasting = location, with_payload, lasting
         self.wanted: list[tuple[str, frozenset]] = []
 
     def pushFilters(self, filters):
+        """Take up predicates that hold for every use of the DataFrame.
+
+        Spark keeps one read plan per loaded DataFrame, so a predicate of one query would also hold for
+        the next.  Spark applies all of them again.
+        """
         for f in filters:
-            if isinstance(f, (EqualTo, In)) and len(f.attribute) == 1 and f.attribute[0] in HEADERS:
-                values = f.value if isinstance(f, In) else [f.value]
-                self.wanted.append((f.attribute[0], frozenset(values)))
-            else:
-                yield f
+            if isinstance(f, (EqualTo, In)) and len(f.attribute) == 1:
+                values = frozenset(f.value if isinstance(f, In) else [f.value])
+                if values == frozenset(self.lasting.get(f.attribute[0], ())):
+                    self.wanted.append((f.attribute[0], values))
+            yield f
 
     def partitions(self):
         filesystem, path = open_folder(self.location)
@@ -287,7 +293,8 @@ class WebArchive(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> _Reader:
-        return _Reader(self.options["path"], self.options.get("payload", "true") == "true")
+        return _Reader(self.options["path"], self.options.get("payload", "true") == "true",
+                       json.loads(self.options.get("wanted", "{}")))
 
     def writer(self, schema, overwrite: bool) -> _Writer:
         if overwrite:
@@ -301,10 +308,22 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(WebArchive)
 
 
-def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
-    """Every record of the archives below ``folder``; payloads are checked against their digests."""
+def read_archives(spark: SparkSession, folder: str, payload: bool = True,
+                  **wanted: str | list[str]) -> DataFrame:
+    """The records of the archives below ``folder``; payloads are checked against their digests.
+
+    ``wanted`` gives the allowed values of header columns, as in ``record_type="response"``.  These
+    predicates are pushed down: of other records only the headers are read.
+    """
     _register(spark)
-    return spark.read.format(FORMAT).option("payload", str(payload).lower()).load(folder)
+    allowed = {c: [v] if isinstance(v, str) else list(v) for c, v in wanted.items()}
+    if not allowed.keys() <= HEADERS.keys():
+        raise ValueError(f"only {', '.join(HEADERS)} can be chosen by")
+    records = (spark.read.format(FORMAT).option("payload", str(payload).lower())
+               .option("wanted", json.dumps(allowed)).load(folder))
+    for column, values in allowed.items():
+        records = records.where(F.col(column).isin(values))
+    return records
 
 
 def first_copies(pages: DataFrame, min_bytes: int = 0) -> DataFrame:

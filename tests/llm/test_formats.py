@@ -74,7 +74,12 @@ def test_web_archives(spark, tmp_path):
         9: ("revisit", 4, 0), 7: ("response", None, 3_000_000)}
     assert all(r.payload_digest == warc.base32_digest((html or "").encode())
                for i, _, html in pages for r in [got[i]])
-    only = warc.read_archives(spark, folder).where("record_type = 'revisit'")
+    records = warc.read_archives(spark, folder)
+    counts = [records.where(f"record_type = '{t}'").count() for t in ("revisit", "response")]
+    assert records.count() == sum(counts) == len(pages) and min(counts) > 0
+    chosen = warc.read_archives(spark, folder, record_type=["revisit", "response"])
+    assert chosen.where("record_type = 'revisit'").union(chosen).count() == counts[0] + len(pages)
+    only = warc.read_archives(spark, folder, record_type="revisit")
     assert {r.record_id for r in only.collect()} == {"urn:page:5", "urn:page:9"}
     assert warc.read_archives(spark, folder, payload=False).where("payload is not null").count() == 0
 
