@@ -138,3 +138,19 @@ def test_transformer_learns_cyclic_pattern(spark):
             "masked_lm_weights"]
     state = fitting.fit(model, df.where("split = 'train'"), df.where("split = 'val'"), cols, cfg)
     assert state.best_value > 0.3
+
+
+def test_scores_of_slots_without_a_mask_are_not_computed():
+    import tracemalloc
+    model = ClozeTransformer(100_000, max_len=5, hidden=4, layers=1, heads=1, inner=4)
+    params, weights = model.init(1), np.zeros((32, 40), np.float32)
+    weights[:, 0] = 1
+    batch = {"input_ids": np.ones((32, 5), np.int64), "input_mask": np.ones((32, 5), np.int64),
+             "masked_lm_positions": np.zeros((32, 40), np.int64), "masked_lm_ids": np.ones((32, 40), np.int64),
+             "masked_lm_weights": weights}
+    tracemalloc.start()
+    loss, _ = model.loss_and_grads(params, batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All 1,280 slots would take 512 MB; the 32 masks take 13 MB.
+    assert peak < 100e6 and abs(loss - np.log(100_000) / 40) < 0.01
