@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqforge.operators.histories import history_blocks
 from seqforge.operators.interactions import ITEM, TS, USER, select_interactions
-from seqforge.operators.samples import next_item_samples
-from seqforge.operators.vocabulary import build_vocabulary
-from seqforge.operators.windows import TRAIN, cut_windows, resolve_step
-from seqforge.plans.preprocess import (next_item_train_counts, prepare_next_item, scatter, scatter_order,
-                                       write_item_counts_file)
+from seqforge.plans.preprocess import (next_item_runs, next_item_train_counts, prepare_next_item,
+                                       publish_next_item)
 from seqforge.plans.presets import NEXT_ITEM, NextItemPreset
 from seqforge.session import checkpoint_dir, fresh_output_path, read_table, stream_table
-from seqforge.sources.datasets import DatasetVersion, publish_version, read_version, split_name
+from seqforge.sources.datasets import DatasetVersion, read_version
 from seqforge.streaming.contexts import current_contexts, follow_contexts
 
 
@@ -55,16 +52,11 @@ def refresh_next_item(path: str, known: DataFrame, arrived: DataFrame,
     earlier = known.join(users, USER, "left_semi").select(USER, ITEM, TS)
     old = history_blocks(earlier, preset.max_len, preset.min_count)
     new = history_blocks(earlier.union(arrived.select(USER, ITEM, TS)), preset.max_len, preset.min_count)
-    step = resolve_step(preset.max_len, preset.proportion, preset.step_override)
-    windows = scatter(cut_windows(new, preset.max_len, train_step=step), preset.seed,
-                      ["sample_type", USER, "end_idx"])
-    samples = (next_item_samples(windows, preset.max_len).withColumn("split", split_name())
-               .unionByName(before.samples.join(users, USER, "left_anti")))
+    runs = next_item_runs(new, preset).unionByName(before.runs.join(users, USER, "left_anti"))
     counts = (before.counts.unionByName(next_item_train_counts(new, preset))
               .unionByName(next_item_train_counts(old, preset).withColumn("cnt", -F.col("cnt")))
-              .groupBy(ITEM).agg(F.sum("cnt").alias("cnt")).where("cnt > 0").checkpoint())
-    publish_version(scatter_order(samples, preset.seed, ["sample_type", USER, "end_idx"]), counts,
-                    build_vocabulary(counts, with_mask=False), path, write_item_counts_file)
+              .groupBy(ITEM).agg(F.sum("cnt").alias("cnt")).where("cnt > 0"))
+    publish_next_item(runs, counts, path, preset)
     return before, read_version(spark, path)
 
 
@@ -72,22 +64,30 @@ def changed_windows(before: DatasetVersion, after: DatasetVersion, arrived: Data
     """Windows that differ between two versions of a next-item dataset: ``user_id, sample_type, end_idx,
     change, input_ids``, the items as they are now, or as they were if the window was removed.
 
-    Only windows of the users in ``arrived`` are compared.  Histories never shrink, so no train window
-    is removed, and those of the earlier version are compared by a digest instead of their items.
+    Only windows of the users in ``arrived`` are compared.  Both versions are joined run by run, so the
+    items of a history are moved once and not with each of its windows.
     """
-    key = [USER, "sample_type", "end_idx"]
+    key, length = [USER, "sample_type", "block"], int(after.max_len)
     users = arrived.select(USER).distinct()
 
-    def windows(version: DatasetVersion) -> DataFrame:
-        # The context is padded with 0, which is no item.
-        items = F.concat(F.array_remove("input_ids", 0), F.array("label"))
-        return (version.samples.join(users, USER, "left_semi").select(*key, items.alias("items"))
-                .withColumn("digest", F.md5(F.concat_ws(",", F.col("items").cast("array<string>")))))
-
-    was = windows(before).select(*key, F.col("digest").alias("old_digest"),
-                                 F.when(F.col("sample_type") != TRAIN, F.col("items")).alias("old_items"))
-    change = (F.when(F.col("old_digest").isNull(), "added").when(F.col("digest").isNull(), "removed")
-              .when(F.col("digest") != F.col("old_digest"), "changed"))
-    return (windows(after).join(was, key, "full_outer").withColumn("change", change)
-            .where("change is not null")
-            .select(*key, "change", F.coalesce("items", "old_items").alias("input_ids")))
+    def runs(version: DatasetVersion, name: str) -> DataFrame:
+        return (version.runs.join(users, USER, "left_semi")
+                .select(*key, F.struct("base", "items", "ends").alias(name)))
+
+    def window(name: str) -> Column:
+        """Items of the window that ends at ``_end``, or null if the version has no such window."""
+        end, base = F.col("_end"), F.col(f"{name}.base")
+        start = F.greatest(end - length, F.lit(0))
+        return F.when(F.array_contains(f"{name}.ends", end), F.slice(
+            f"{name}.items", (start - base + 1).cast("int"), (end - start).cast("int")))
+
+    none = F.array().cast("array<bigint>")
+    ends = F.array_union(F.coalesce("old.ends", none), F.coalesce("new.ends", none))
+    windows = (runs(after, "new").join(runs(before, "old"), key, "full_outer")
+               .select(USER, "sample_type", "old", "new", F.explode(ends).alias("_end"))
+               .select(USER, "sample_type", F.col("_end").cast("int").alias("end_idx"),
+                       window("old").alias("_was"), window("new").alias("_is")))
+    change = (F.when(F.col("_was").isNull(), "added").when(F.col("_is").isNull(), "removed")
+              .when(F.col("_was") != F.col("_is"), "changed"))
+    return (windows.withColumn("change", change).where("change is not null")
+            .select(USER, "sample_type", "end_idx", "change", F.coalesce("_is", "_was").alias("input_ids")))
