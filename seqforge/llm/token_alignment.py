@@ -145,8 +145,13 @@ class Aligner:
         elif found is None:
             # Some word loses bytes: look for it in both halves.
             half = len(words) // 2
+            rest = words[half:] if words[half][0] != "\n" else ["a", *words[half:]]
             self._learn(words[:half])
-            self._learn(words[half:] if words[half][0] != "\n" else ["a", *words[half:]])
+            if rest == words:
+                # Only the leading "a" was split off, so the word after it loses bytes.
+                self.known[words[1]] = -1
+            else:
+                self._learn(rest)
         else:
             self.known.update(zip(words, range(len(self.texts), len(self.texts) + len(words))))
             self.texts += found.groups
