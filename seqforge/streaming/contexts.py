@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +58,15 @@ def _update(length: int, key: tuple, frames: Iterator[pd.DataFrame],
             state: GroupState) -> Iterator[pd.DataFrame]:
     """Add a user's new rows to the state and return the new context."""
     n, times, items = state.get if state.exists else (0, [], [])
-    held = pd.DataFrame({USER: key[0], ITEM: items, TS: times, "n": 0}).astype("int64")
+    times, items = np.array(times, np.int64), np.array(items, np.int64)
+    # Plain arrays, as building data frames would take most of the time of a user with few rows.
     for frame in frames:
-        n += int(frame["n"].sum())
-        held = _latest(pd.concat([held, frame]), length)
-    times, items = held[TS].tolist(), held[ITEM].tolist()
+        n += int(frame["n"].to_numpy().sum())
+        times = np.concatenate([times, frame[TS].to_numpy()])
+        items = np.concatenate([items, frame[ITEM].to_numpy()])
+        last = np.lexsort((items, times))[-length:]
+        times, items = times[last], items[last]
+    times, items = times.tolist(), items.tolist()
     state.update((n, times, items))
     yield pd.DataFrame({USER: [key[0]], "n": [n], "items": [items], "last_ts": [times[-1]]})
 

@@ -35,3 +35,22 @@ def test_a_task_sends_few_rows_of_a_large_user():
     sent = pd.concat(_reduce(199, iter(frames)))
     assert len(sent) == 199 and sent["n"].sum() == 500_000
     assert sent["item_id"].tolist() == list(range(499_801, 500_000))
+
+
+def test_a_user_is_updated_without_data_frames_of_its_own(monkeypatch):
+    import pandas as pd
+
+    from seqforge.streaming import contexts
+
+    class State:
+        exists, get = True, (5, [2, 2**60 + 1], [7, 8])
+
+        def update(self, value):
+            self.get = value
+
+    new = pd.DataFrame({"user_id": 1, "item_id": [3, 9], "ts": [2**60, 1], "n": [2, 0]})
+    state = State()
+    monkeypatch.setattr(contexts, "_latest", None)
+    row = next(contexts._update(3, (1,), iter([new]), state)).iloc[0]
+    assert (row["n"], row["items"], row["last_ts"]) == (7, [7, 3, 8], 2**60 + 1)
+    assert state.get == (7, [2, 2**60, 2**60 + 1], [7, 3, 8])
