@@ -43,10 +43,10 @@ def filter_min_interactions(ratings: DataFrame, min_count: int = 5, user: str =
 
     Per-user counts are a partially aggregated group-by, so a user holding a large share
     of the rows costs one small partial count per task.  The semi-join back to the rows
-    is planned by adaptive execution: broadcast when the measured count table is small,
-    otherwise a sort-merge join whose skewed partitions are split.
+    holds only the kept users of a partition in memory and streams the rows past them; a
+    sort-merge join would hold and sort all rows of a partition.
     """
     inter = ratings.where(is_interaction(item, ts) & F.col(user).isNotNull())
     kept = (inter.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") >= min_count).select(user))
-    return inter.join(kept, on=user, how="left_semi")
+    return inter.join(kept.hint("shuffle_hash"), on=user, how="left_semi")
