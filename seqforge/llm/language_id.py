@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqforge.llm.tokens import forget_words
 from seqforge.session import ship_package
 
 UNDETERMINED = "und"
@@ -64,6 +65,8 @@ def _grams(word: str) -> Iterator[tuple[int, str]]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``lang, text`` to ``lang, kind, item, n``; kind 0 are words, the others n-grams."""
+    # Earlier work of this process may have left a tokenizer's words, which take as much memory as this.
+    forget_words()
     for batch in batches:
         words: dict[str, Counter] = {}
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -202,6 +205,7 @@ def language(text: Column, model: LanguageModel, spark) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, known double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_words()
         for texts in batches:
             yield pd.DataFrame([shared.value.predict(t) for t in texts],
                                columns=["lang_pred", "score", "known"])

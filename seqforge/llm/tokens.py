@@ -9,19 +9,27 @@ so are texts with a zero character.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
-#: Words kept per worker before the cache starts anew.
-CACHE_WORDS = 1_000_000
+#: Words kept per worker before it forgets the half that it learnt last.
+CACHE_WORDS = 600_000
 #: White space other than the space and the line break.
 _ODD_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 #: Letters at the start of a word that end before an ASCII character which is no letter: the
 #: library always cuts there.
 _HEAD = re.compile("[ \n]?[a-zA-ZÀ-ÖØ-öø-ÿ]+(?=[\x00-\x40\x5b-\x60\x7b-\x7f]|$)")
 
+#: Byte-level tokenizers write each byte as one visible letter: printable ones as themselves, the others
+#: as the letters from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in _PRINTABLE)}
+_BREAK = chr(_LETTERS[ord("\n")])
+
 
 class WordEncoder:
     """Encodes texts to little-endian ids of ``dtype``; special strings are ordinary text."""
@@ -32,13 +40,40 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype, self.words, self.heads = dtype, {}, {"": b""}
+        self.dtype = dtype
+        self.forget()
         # A text that stands between words when many are encoded at once, and its one id.
         self.mark = " !"
         ids = self._ids(["a", "a !", "a ! a"])
         if [len(i) for i in ids] != [1, 2, 3]:
             raise ValueError(f"{path}: an exclamation mark is no id of its own")
         self.mark_id = ids[1][1]
+        self.byte_level = self._without_cuts(path)
+        if self.byte_level is not None:
+            # Which ids begin with the space before a word.
+            pieces = self.byte_level.get_vocab()
+            self.opening = np.zeros(max(pieces.values()) + 1, dtype=bool)
+            self.opening[[i for piece, i in pieces.items() if piece[0] == chr(_LETTERS[ord(" ")])]] = True
+
+    @staticmethod
+    def _without_cuts(path: str):
+        """For plain byte-level files, the tokenizer without its costly search for words; else None."""
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
+
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        cuts = settings.get("pre_tokenizer") or {}
+        if settings.get("normalizer") or cuts.get("type") != "ByteLevel" or not cuts.get("use_regex", True):
+            return None
+        plain = Tokenizer.from_file(path)
+        plain.encode_special_tokens = True
+        plain.pre_tokenizer = WhitespaceSplit()
+        return plain
+
+    def forget(self) -> None:
+        """Release all words."""
+        self.words, self.heads = {}, {"": b""}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -56,10 +91,11 @@ class WordEncoder:
         found = ("\0" + text).replace("\n", " \n").split(" ")
         ids = list(map(self.words.get, found))
         if None in ids:
+            # Frequent words are met early, so the first half serves most texts to come.
             if len(self.words) > CACHE_WORDS:
-                self.words.clear()
+                self.words = dict(islice(self.words.items(), CACHE_WORDS // 2))
             if len(self.heads) > CACHE_WORDS:
-                self.heads = {"": b""}
+                self.heads = dict(islice(self.heads.items(), CACHE_WORDS // 2))
             new = dict.fromkeys(w for w, known in zip(found, ids) if known is None)
             self._learn(list(new))
             ids = [self.words[w] if known is None else known for w, known in zip(found, ids)]
@@ -83,7 +119,16 @@ class WordEncoder:
             self.words[word] = heads[head] + heads[rest]
 
     def _learn_heads(self, heads: list[str]) -> None:
-        """Encode many words of letters in one call and cut the ids at the marks between them."""
+        """Encode many words of letters, each after a space, in one call and cut the ids between them."""
+        if self.byte_level is not None:
+            written = "\n".join(heads).encode().decode("latin-1").translate(_LETTERS)
+            found = self.byte_level.encode_batch_fast([written.replace(_BREAK, " ")],
+                                                      add_special_tokens=False)[0]
+            ids = np.asarray(found.ids, dtype=self.dtype)
+            starts = np.flatnonzero(self.opening[ids]).tolist()
+            for head, start, end in zip(heads, starts, [*starts[1:], len(ids)]):
+                self.heads[head] = ids[start:end].tobytes()
+            return
         ids = np.asarray(self._ids([self.mark.join([*heads, ""])])[0], dtype=self.dtype)
         start = 0
         for head, end in zip(heads, np.flatnonzero(ids == self.mark_id).tolist()):
@@ -99,3 +144,9 @@ def encoder(path: str, dtype: str = "<u4") -> WordEncoder:
     if (path, dtype) not in _encoders:
         _encoders[path, dtype] = WordEncoder(path, dtype)
     return _encoders[path, dtype]
+
+
+def forget_words() -> None:
+    """Release the words of all encoders of this worker process, before other work needs the memory."""
+    for known in _encoders.values():
+        known.forget()

@@ -220,3 +220,31 @@ def test_pipeline_stages(spark, docs, tmp_path):
         assert {r.doc_id for r in table.collect()} == left - {3, 4}
         packed = corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path))
         assert {r.doc_id for r in packed.collect()} == left - {3, 4}
+
+
+def test_a_full_word_memory_keeps_the_words_learnt_first(monkeypatch):
+    from seqforge.llm import tokens
+
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 100)
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" ".join(f"the {chr(97 + i)}{chr(97 + j)}é" for j in range(26)) for i in range(20)]
+    learnt = []
+    plain = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: learnt.extend(words) or plain(words))
+    for text in texts:
+        assert encoder.encode(text) == encoder._bytes(encoder._ids([text])[0])
+        assert len(encoder.words) <= 100 + 52
+    assert learnt.count("the") == 1
+
+
+def test_language_counts_release_the_words_of_tokenizers():
+    import pyarrow as pa
+
+    from seqforge.llm import language_id, tokens
+
+    encoder = tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode("some words")
+    assert encoder.words
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["some words"]})
+    assert next(language_id._count(iter([batch]))).num_rows
+    assert not encoder.words
