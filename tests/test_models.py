@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seqforge.models import fitting
 from seqforge.models.gru import NextItemGRU
+from seqforge.models.softmax import softmax_loss
 from seqforge.models.transformer import ClozeTransformer, erf
 from seqforge.operators import samples
 from seqforge.operators.histories import history_blocks
@@ -154,3 +155,22 @@ def test_scores_of_slots_without_a_mask_are_not_computed():
     tracemalloc.stop()
     # All 1,280 slots would take 512 MB; the 32 masks take 13 MB.
     assert peak < 100e6 and abs(loss - np.log(100_000) / 40) < 0.01
+
+
+@pytest.mark.parametrize("scale", [0.1, 30.0])
+def test_softmax_loss_of_many_tokens(scale):
+    """Loss and gradients equal the plain formula, for scores beyond single precision's exponentials too."""
+    rng = np.random.default_rng(4)
+    states, vectors = rng.normal(0, 1, (5, 3)) * scale, rng.normal(0, 1, (2500, 3))
+    bias, labels, weights = rng.normal(0, 1, 2500), np.array([0, 2499, 7, 7, 1100]), rng.random(5)
+    scores = states @ vectors.T + bias
+    share = np.exp(scores - scores.max(axis=1, keepdims=True))
+    share /= share.sum(axis=1, keepdims=True)
+    loss = -(weights * np.log(np.maximum(share[np.arange(5), labels], 1e-30))).sum()
+    share[np.arange(5), labels] -= 1
+    share *= weights[:, None]
+    want = [loss, share @ vectors, share.T @ states, share.sum(axis=0)]
+    single = [x.astype(np.float32) for x in (states, vectors, bias)]
+    for got, error in ((softmax_loss(states, vectors, bias, labels, weights), 1e-9),
+                       (softmax_loss(*single, labels, weights.astype(np.float32)), 1e-3)):
+        assert all(np.allclose(x, y, rtol=error, atol=error) for x, y in zip(got, want))
