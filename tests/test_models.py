@@ -174,3 +174,20 @@ def test_softmax_loss_of_many_tokens(scale):
     for got, error in ((softmax_loss(states, vectors, bias, labels, weights), 1e-9),
                        (softmax_loss(*single, labels, weights.astype(np.float32)), 1e-3)):
         assert all(np.allclose(x, y, rtol=error, atol=error) for x, y in zip(got, want))
+
+
+def test_a_step_of_a_large_vocabulary_needs_little_memory():
+    import tracemalloc
+    rng = np.random.default_rng(2)
+    p, m, v, g = (rng.random((500_000, 4), np.float32) for _ in range(4))
+    model = NextItemGRU(3, 4)
+    moments = {"m:embedding": m, "v:embedding": v, "steps": np.zeros(1)}
+    model.loss_and_grads = lambda *_: (1.0, {"embedding": g})
+    cfg = fitting.FitConfig(clip_norm=0.5)
+    tracemalloc.start()
+    _, moments, _, _ = fitting._adam_run(model, {"embedding": p}, moments, [{"label": np.zeros(1)}], cfg, 1e-3, rng)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # New weights and both moments, in single precision also where the gradient was clipped.
+    assert peak < 3 * p.nbytes + 4_000_000
+    assert moments["m:embedding"].dtype == moments["v:embedding"].dtype == np.float32
