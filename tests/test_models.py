@@ -191,3 +191,16 @@ def test_a_step_of_a_large_vocabulary_needs_little_memory():
     # New weights and both moments, in single precision also where the gradient was clipped.
     assert peak < 3 * p.nbytes + 4_000_000
     assert moments["m:embedding"].dtype == moments["v:embedding"].dtype == np.float32
+
+
+def test_gru_keeps_few_scores_in_memory():
+    import tracemalloc
+    model, rng = NextItemGRU(200_000, hidden=2), np.random.default_rng(3)
+    params, ids = model.init(1), rng.integers(1, 200_000, (256, 3))
+    batch = {"input_ids": ids, "input_mask": np.ones((256, 3), np.int64), "label": ids[:, 0]}
+    tracemalloc.start()
+    model.loss_and_grads(params, batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All scores at once take 205 MB.
+    assert peak < 120_000_000
