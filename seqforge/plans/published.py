@@ -9,6 +9,7 @@ from seqforge.functions.arrays import ones_then_zeros, pad_ids
 from seqforge.models import fitting, published
 from seqforge.models.family import evaluate_family, next_item_family
 from seqforge.operators import vocabulary as vocab_ops
+from seqforge.operators.catalog import TASKS_PER_CORE
 from seqforge.operators.embeddings import embed_positions
 from seqforge.operators.histories import history_tails
 from seqforge.operators.interactions import USER, select_interactions
@@ -40,7 +41,9 @@ def recommend_next_items(spark: SparkSession, root: str, k: int = 10) -> DataFra
     weights = read_table(spark, root, "model_weights")
     model, params = published.published_transformer(weights)
     vocab = published.published_vocabulary(weights, "cloze")
-    tails = history_tails(select_interactions(read_table(spark, root, "ratings")), MAX_LEN - 1)
+    # Histories are small before they are scored, so Spark would leave them in few partitions.
+    tails = history_tails(select_interactions(read_table(spark, root, "ratings")), MAX_LEN - 1).repartition(
+        TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     inputs = masked_next_place(vocab_ops.encode_ids(tails, vocab, ["items"]), USER, model.vocab_size - 1)
     scores = fitting.score_slots(model, params, inputs, CLOZE_COLUMNS, k, key=USER)
     return (vocab_ops.decode_indices(scores.select("sample_id", "top_k"), vocab, {"top_k": "top_items"})
