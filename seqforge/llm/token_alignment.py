@@ -138,22 +138,19 @@ class Aligner:
                        np.append(0, upto[3]), links)
 
     def _learn(self, words: list[str]) -> None:
-        """Align words, each after a space or with its own line break; the first has a space."""
-        found = self.align([w if w[0] == "\n" else " " + w for w in words])
+        """Align words, each after a space or with its own line break.  A text cannot start with a line
+        break, so a known word is put before one."""
+        whole = ["a", *words] if words[0][0] == "\n" else words
+        found = self.align([w if w[0] == "\n" else " " + w for w in whole])
         if found is None and len(words) == 1:
             self.known[words[0]] = -1
         elif found is None:
             # Some word loses bytes: look for it in both halves.
             half = len(words) // 2
-            rest = words[half:] if words[half][0] != "\n" else ["a", *words[half:]]
             self._learn(words[:half])
-            if rest == words:
-                # Only the leading "a" was split off, so the word after it loses bytes.
-                self.known[words[1]] = -1
-            else:
-                self._learn(rest)
+            self._learn(words[half:])
         else:
-            self.known.update(zip(words, range(len(self.texts), len(self.texts) + len(words))))
+            self.known.update(zip(whole, range(len(self.texts), len(self.texts) + len(whole))))
             self.texts += found.groups
             old, self.table = self.table, found
             if old is not None:

@@ -89,3 +89,14 @@ def test_without_documents(spark, docs):
     assert alignment_report(docs(["x"]).limit(0), *files()).count() == 0
     assert [tuple(r)[1:] for r in alignment_report(docs([None, ""]), *files()).collect()] == [
         (0, 0, 0, 0, 0, 0, "")] * 2
+
+
+def test_words_beside_one_that_loses_bytes():
+    """The second tokenizer turns the made-up word after a line break into a space; its neighbours stay known."""
+    aligner = token_alignment.Aligner(*files())
+    texts = ["first\n▁x zz", "first zz", "zz\nfirst"]
+    want = [(n_a, n_b, groups) for n_a, n_b, groups, _ in brute_force(texts)]
+    found = [(n_a, n_b, groups) for n_a, n_b, _, groups, _ in aligner.documents(texts[:1])]
+    found += [(n_a, n_b, groups) for n_a, n_b, _, groups, _ in aligner.documents(texts[1:])]
+    assert found == want
+    assert [aligner.known[w] >= 0 for w in ("first", "\n▁x", "zz")] == [True, False, True]
