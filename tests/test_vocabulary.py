@@ -1,7 +1,10 @@
 """Encoding and decoding give the same values whether the vocabulary is broadcast or joined."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from seqforge.operators import vocabulary
 from seqforge.operators.vocabulary import UNK, decode_indices, encode_ids
 from seqforge.plans.storage import publish_split_dataset
 
@@ -40,3 +43,21 @@ def test_decode(spark, vocab, max_entries):
 def test_publishing_no_samples_reports_no_split(spark, tmp_path):
     empty = spark.createDataFrame([], "sample_id bigint, split string")
     assert publish_split_dataset(empty, str(tmp_path), "v1").collect() == []
+
+
+def test_encoding_a_large_batch_needs_little_memory():
+    import tracemalloc
+    from types import SimpleNamespace
+    ids = np.random.default_rng(1).integers(0, 900, (20_000, 100))
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(20_001) * 100, pa.int32()), pa.array(ids.ravel()))
+    batch = pa.RecordBatch.from_arrays([lists, pa.array(ids[:, 0])], names=["items", "label"])
+    known = SimpleNamespace(value=(np.arange(1, 800), np.arange(1, 800) + 5))
+    tracemalloc.start()
+    parts = list(vocabulary._encode_batches(["items", "label"], known, {"items"})(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = np.where((ids > 0) & (ids < 800), ids + 5, 0)
+    assert (np.concatenate([p.column("items").flatten().to_numpy() for p in parts]) == want.ravel()).all()
+    assert (np.concatenate([p.column("label").to_numpy() for p in parts]) == want[:, 0]).all()
+    # The encoded ids take 16 MB.
+    assert peak < 32_000_000
