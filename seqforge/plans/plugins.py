@@ -14,7 +14,7 @@ from seqforge.operators.windows import cut_windows, resolve_step
 from seqforge.plans.preprocess import interaction_blocks
 from seqforge.plans.records import count_lines_vocabulary, load_next_item_inputs
 from seqforge.plans.storage import read_record_splits, write_record_dataset
-from seqforge.session import fresh_output_path, read_table, results_dir
+from seqforge.session import checkpoint_dir, fresh_output_path, read_table, results_dir
 from seqforge.sources.datasets import split_name
 
 MAX_LEN = 200
@@ -61,8 +61,10 @@ def build_custom_samples(windows: DataFrame, train_fn, eval_fn, serializer, path
 def custom_sample_builder(spark: SparkSession, root: str) -> DataFrame:
     """Ratings to windows (L=200, step 100), then caller-supplied builders (two targets
     per train window, one per evaluation window) and a record-file serializer."""
-    windows = cut_windows(interaction_blocks(spark, root, MAX_LEN), MAX_LEN,
-                          train_step=resolve_step(MAX_LEN, 0.5))
+    checkpoint_dir(spark)
+    # Each builder reads the blocks anew.
+    blocks = interaction_blocks(spark, root, MAX_LEN).checkpoint()
+    windows = cut_windows(blocks, MAX_LEN, train_step=resolve_step(MAX_LEN, 0.5))
     return build_custom_samples(windows, last_two_targets, final_target, record_serializer,
                                 fresh_output_path(spark, "custom_sample_builder"))
 
