@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqforge.operators.histories import history_blocks
 from seqforge.operators.interactions import ITEM, TS, USER, select_interactions
 from seqforge.plans.preprocess import (next_item_runs, next_item_train_counts, prepare_next_item,
-                                       publish_next_item)
+                                       publish_next_item, stored_next_item_counts)
 from seqforge.plans.presets import NEXT_ITEM, NextItemPreset
 from seqforge.session import checkpoint_dir, fresh_output_path, read_table, stream_table
 from seqforge.sources.datasets import DatasetVersion, read_version
@@ -43,18 +43,20 @@ def refresh_next_item(path: str, known: DataFrame, arrived: DataFrame,
     interactions it was made from.  Returns the version before and the new one.
 
     Only users with new interactions are computed: their samples replace the written ones, and the item
-    counts change by what these users' windows hold more or less than before.
+    counts change by what these users' windows hold more or less than the written ones.
     """
     spark = known.sparkSession
     checkpoint_dir(spark)
     before = read_version(spark, path)
+    arrived = arrived.select(USER, ITEM, TS).checkpoint()
     users = arrived.select(USER).distinct().checkpoint()
     earlier = known.join(users, USER, "left_semi").select(USER, ITEM, TS)
-    old = history_blocks(earlier, preset.max_len, preset.min_count)
-    new = history_blocks(earlier.union(arrived.select(USER, ITEM, TS)), preset.max_len, preset.min_count)
-    runs = next_item_runs(new, preset).unionByName(before.runs.join(users, USER, "left_anti"))
-    counts = (before.counts.unionByName(next_item_train_counts(new, preset))
-              .unionByName(next_item_train_counts(old, preset).withColumn("cnt", -F.col("cnt")))
+    # Both windows and counts are made from the blocks.
+    blocks = history_blocks(earlier.union(arrived), preset.max_len, preset.min_count).checkpoint()
+    runs = next_item_runs(blocks, preset).unionByName(before.runs.join(users, USER, "left_anti"))
+    replaced = stored_next_item_counts(before.runs.join(users, USER, "left_semi"), preset)
+    counts = (before.counts.unionByName(next_item_train_counts(blocks, preset))
+              .unionByName(replaced.withColumn("cnt", -F.col("cnt")))
               .groupBy(ITEM).agg(F.sum("cnt").alias("cnt")).where("cnt > 0"))
     publish_next_item(runs, counts, path, preset)
     return before, read_version(spark, path)
@@ -68,7 +70,8 @@ def changed_windows(before: DatasetVersion, after: DatasetVersion, arrived: Data
     items of a history are moved once and not with each of its windows.
     """
     key, length = [USER, "sample_type", "block"], int(after.max_len)
-    users = arrived.select(USER).distinct()
+    checkpoint_dir(arrived.sparkSession)
+    users = arrived.select(USER).distinct().checkpoint()
 
     def runs(version: DatasetVersion, name: str) -> DataFrame:
         return (version.runs.join(users, USER, "left_semi")

@@ -135,6 +135,12 @@ def next_item_train_counts(blocks: DataFrame, preset: NextItemPreset = NEXT_ITEM
     return vocab_ops.train_item_counts(blocks, preset.max_len, step, 1, exclude_last=1)
 
 
+def stored_next_item_counts(runs: DataFrame, preset: NextItemPreset = NEXT_ITEM) -> DataFrame:
+    """What ``next_item_train_counts`` gave for the windows in ``runs``."""
+    step = resolve_step(preset.max_len, preset.proportion, preset.step_override)
+    return vocab_ops.stored_item_counts(runs, preset.max_len, step, exclude_last=1)
+
+
 def count_train_items(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each item in the inputs of the prepared cloze train samples."""
     return cloze_train_counts(interaction_blocks(spark, root, CLOZE.max_len))
