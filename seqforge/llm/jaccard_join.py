@@ -256,4 +256,6 @@ def _links(docs: DataFrame, known: DataFrame, classes: DataFrame, words: int,
              .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")))
     # No pair is verified twice.
     checked = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return first.union(_verify(later.join(checked, ["a", "b"], "left_anti"), docs, words, percent))
+    # The pairs are counted and then dealt, so they are kept; the join that finds them is the costliest.
+    unchecked = later.join(checked, ["a", "b"], "left_anti").checkpoint()
+    return first.union(_verify(unchecked, docs, words, percent))

@@ -162,3 +162,16 @@ def test_pairs_are_verified_once(docs, monkeypatch):
         seen.extend(tuple(sorted((r.a, r.b))) for r in pairs.collect()), verify(pairs, *args))[1])
     similar_documents(docs(near_copies()), 4, 85).count()
     assert len(seen) == len(set(seen)) > 10
+
+
+def test_the_join_that_finds_pairs_runs_once(docs, monkeypatch):
+    """Pairs are used twice when they are verified, so they must be stored by then."""
+    plans, verify = [], jaccard_join._verify
+
+    def seen(pairs, *args):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return verify(pairs, *args)
+
+    monkeypatch.setattr(jaccard_join, "_verify", seen)
+    similar_documents(docs(near_copies()[:12]), 4, 85).collect()
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
